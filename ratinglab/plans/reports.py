@@ -215,3 +215,14 @@ def largest_residuals(spark: SparkSession, data_dir: str, k: int = TOP_K) -> Dat
     res = scored.select("row_id", "item_id", "title", (F.col("rating") - F.col("prediction")).alias("residual"))
     order = [F.abs(F.col("residual")).desc_nulls_last(), F.col("row_id").asc()]
     return _top(res, order, k).select("rank", "row_id", "item_id", "title", "residual")
+
+
+def smooth_trend(spark: SparkSession, data_dir: str, grid: int = 80, span: float = 0.75) -> DataFrame:
+    """LOESS curve with a 95% band through the weekly mean ratings of inner
+    training rows, on an 80-point grid; each week is one point."""
+    from ratinglab.operators.smoother import loess
+
+    weekly = weekly_trend_of(Analysis(spark, data_dir).inner_train()).where(F.col("week").isNotNull())
+    pts = weekly.select(F.unix_micros("week").cast("double").alias("x"), F.col("rating").alias("y"))
+    curve = loess(pts, "x", "y", grid=grid, span=span)
+    return curve.select("point", F.timestamp_micros(F.round("x").cast("long")).alias("week"), "fit", "lower", "upper")

@@ -85,7 +85,7 @@ def box_stats(counts: DataFrame, group: str, value: str = "n") -> DataFrame:
         F.max(F.when(v <= F.col("_hi"), v)).alias("upper_whisker"),
         F.sort_array(F.collect_list(F.when(outside, v))).alias("outliers"))
     return q.join(w, q[group].eqNullSafe(w["_g"]), "inner").select(
-        group, "items", "q1", "median", "q3", (F.col("q3") - F.col("q1")).alias("iqr"),
+        group, "items", "q1", "median", "q3",
         F.col("lower_whisker").cast("long"), F.col("upper_whisker").cast("long"),
         F.col("outliers").cast("array<bigint>"))
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratinglab.functions.columns import week_label
+from ratinglab.operators import quality
 from ratinglab.operators.effects import AdditiveModel, effect_col, predict, rmse_columns
 from ratinglab.plans.context import MODEL_KEYS, Analysis
 
@@ -76,6 +77,30 @@ def model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     return comparison(_ladder(an, "inner"), _ladder(an, "outer"))
 
 
+# Shares of all ratings rows above which the full analysis warns before fitting.
+DEFAULT_MAX_SHARE = {"null_rating": 0.01, "off_scale": 0.01, "bad_ts": 0.01, "orphan_item": 0.05,
+                     "repeated_row": 0.05}
+
+
+def run_full_analysis(spark: SparkSession, data_dir: str, max_share: dict[str, float] | None = None,
+                      fail_on_defects: bool = False) -> DataFrame:
+    """From the stored tables to the side-by-side RMSE table of the eight models.
+
+    Checks the ratings first (warning, or failing when ``fail_on_defects``,
+    when a defect exceeds its share), then writes the enriched keyed rows,
+    both splits, both ladders and the comparison. Every written table is
+    reused on a rerun, so a run stopped part-way resumes where it stopped.
+    """
+    an = Analysis(spark, data_dir)
+    quality.validate(an.ratings(), an.catalogue(), DEFAULT_MAX_SHARE if max_share is None else max_share,
+                     fail=fail_on_defects)
+    an.outer()
+    an.inner()
+    dev = _ladder(an, "inner")
+    final = _ladder(an, "outer")
+    return an.ws.table("comparison", lambda: comparison(dev, final))
+
+
 def sweep(model: AdditiveModel, test: DataFrame, effects: int) -> DataFrame:
     """RMSE of the first ``effects`` effects at every fitted penalty, in one pass."""
     variants = {f"p{i}": (effects, i) for i in range(len(model.penalties))}

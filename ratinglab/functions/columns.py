@@ -52,7 +52,8 @@ def round_to_week(ts="ts") -> Column:
 def week_label(week="week") -> Column:
     """A week timestamp as ``yyyy-MM-dd`` text, computed in UTC whatever the session zone."""
     days = F.floor(F.unix_seconds(col_(week)) / F.lit(86400)).cast("int")
-    return F.date_from_unix_date(days).cast("string")
+    # Years past 9999 print with a leading '+'; keep plain digits.
+    return F.regexp_replace(F.date_from_unix_date(days).cast("string"), r"^\+", "")
 
 
 def extract_release_year(title="title") -> Column:

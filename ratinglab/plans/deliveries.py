@@ -179,3 +179,78 @@ def refresh_final_model(spark: SparkSession, data_dir: str) -> DataFrame:
     catalogue, ratings, key = merged_tables(spark, data_dir)
     an = Analysis(spark, data_dir, ratings=ratings, catalogue=catalogue, key="refresh-" + key)
     return fit_final(an)
+
+
+# Reference SQL ----------------------------------------------------------------
+# DuckDB statements of the parsers, the load report and both merges, over views
+# named ``archive_lines``, ``ratings`` and ``catalogue``.
+_CLEAN_SQL = r"regexp_replace(regexp_replace(line, '^' || chr(65279), ''), '\r+$', '')"
+_INT_SQL = r"'^[+-]?[0-9]+$'"
+_DEC_SQL = r"'^([0-9]+\.?[0-9]*|\.[0-9]+)$'"
+_VALID_SQL = "(0.5, 1.0, 1.5, 2.0, 2.5, 3.0, 3.5, 4.0, 4.5, 5.0)"
+
+_RATING_FIELDS_SQL = f"""
+SELECT archive, member, line_no, line, l,
+       CASE WHEN len(f) = 4 AND regexp_matches(trim(f[1]), {_INT_SQL}) THEN TRY_CAST(trim(f[1]) AS BIGINT) END AS user_id,
+       CASE WHEN len(f) = 4 AND regexp_matches(trim(f[2]), {_INT_SQL}) THEN TRY_CAST(trim(f[2]) AS BIGINT) END AS item_id,
+       CASE WHEN len(f) = 4 AND regexp_matches(trim(f[3]), {_DEC_SQL}) THEN TRY_CAST(trim(f[3]) AS DOUBLE) END AS rating,
+       CASE WHEN len(f) = 4 AND regexp_matches(trim(f[4]), {_INT_SQL}) THEN TRY_CAST(trim(f[4]) AS BIGINT) END AS ts
+FROM (SELECT *, string_split(l, '::') AS f FROM (SELECT *, {_CLEAN_SQL} AS l FROM archive_lines) c) s
+"""
+
+PARSE_RATING_LINES_SQL = f"""
+SELECT archive, line_no, user_id, item_id, rating, ts FROM ({_RATING_FIELDS_SQL}) r
+WHERE member = 'ratings.dat' AND user_id IS NOT NULL AND item_id IS NOT NULL AND rating IS NOT NULL AND ts IS NOT NULL
+"""
+
+def _catalogue_fields_sql(source: str = "archive_lines") -> str:
+    """Catalogue fields of every line of ``source``, its other columns kept."""
+    return f"""
+SELECT *,
+       CASE WHEN p1 > 0 AND regexp_matches(trim(substr(l, 1, p1 - 1)), {_INT_SQL})
+            THEN TRY_CAST(trim(substr(l, 1, p1 - 1)) AS BIGINT) END AS m_item_id,
+       CASE WHEN p2 = 0 THEN rest ELSE substr(rest, 1, p2 - 1) END AS title,
+       CASE WHEN p2 = 0 THEN '' ELSE substr(rest, p2 + 2) END AS genres
+FROM (SELECT *, strpos(rest, '::') AS p2 FROM (
+  SELECT *, CASE WHEN p1 > 0 THEN substr(l, p1 + 2) END AS rest FROM (
+    SELECT *, strpos(l, '::') AS p1 FROM (SELECT *, {_CLEAN_SQL} AS l FROM ({source}) src) c) a) b) d
+"""
+
+
+PARSE_CATALOGUE_LINES_SQL = f"""
+SELECT archive, line_no, m_item_id AS item_id, title, genres
+FROM ({_catalogue_fields_sql("SELECT archive, member, line_no, line FROM archive_lines")}) m
+WHERE member = 'movies.dat' AND m_item_id IS NOT NULL
+"""
+
+INGEST_ARCHIVE_DELIVERIES_SQL = rf"""
+WITH r AS (SELECT archive, member, line_no, line, user_id, item_id, rating, ts FROM ({_RATING_FIELDS_SQL}) x),
+s AS (
+  SELECT archive, member,
+         CASE WHEN regexp_replace(l, '\s', '', 'g') = '' THEN 'ignored'
+              WHEN member = 'ratings.dat' AND user_id IS NOT NULL AND item_id IS NOT NULL AND ts IS NOT NULL
+                   AND rating IN {_VALID_SQL} THEN 'accepted'
+              WHEN member = 'movies.dat' AND m_item_id IS NOT NULL THEN 'accepted'
+              ELSE 'rejected' END AS status
+  FROM ({_catalogue_fields_sql("SELECT * FROM r")}) m)
+SELECT archive, member, count(*) AS lines, count(*) FILTER (WHERE status = 'ignored') AS ignored,
+       count(*) FILTER (WHERE status = 'accepted') AS accepted, count(*) FILTER (WHERE status = 'rejected') AS rejected
+FROM s GROUP BY archive, member
+"""
+
+UPSERT_CATALOGUE_SQL = f"""
+WITH s AS (SELECT item_id, arg_max(struct_pack(title := title, genres := genres), struct_pack(a := archive, n := line_no)) AS st
+           FROM ({PARSE_CATALOGUE_LINES_SQL}) p GROUP BY item_id)
+SELECT coalesce(c.item_id, s.item_id) AS item_id,
+       CASE WHEN s.item_id IS NOT NULL THEN s.st.title ELSE c.title END AS title,
+       CASE WHEN s.item_id IS NOT NULL THEN s.st.genres ELSE c.genres END AS genres
+FROM catalogue c FULL JOIN s ON c.item_id = s.item_id
+"""
+
+APPEND_DELIVERED_RATINGS_SQL = f"""
+SELECT user_id, item_id, rating, ts FROM ratings
+UNION ALL
+(SELECT DISTINCT user_id, item_id, rating, ts FROM ({PARSE_RATING_LINES_SQL}) p WHERE rating IN {_VALID_SQL}
+ EXCEPT
+ SELECT user_id, item_id, rating, ts FROM ratings)
+"""

@@ -249,3 +249,71 @@ MODEL_LADDER_DEV_SQL = ladder_sql(
 MODEL_LADDER_FINAL_SQL = ladder_sql(
     f"SELECT * FROM ({_split_sql().OUTER_HOLDOUT_SQL}) x WHERE split = 'train'",
     f"SELECT * FROM ({_split_sql().OUTER_HOLDOUT_SQL}) x WHERE split = 'validation'")
+
+
+def sweep_sql(train_sql: str, test_sql: str, keys: list[str], grid=PENALTY_GRID) -> str:
+    """DuckDB statement of a penalty sweep: one row (penalty, rmse, n_missing) per penalty."""
+    ctes = [f"train AS ({train_sql})", f"test AS ({test_sql})", "mu AS (SELECT avg(rating) AS mu FROM train)"]
+    rows = []
+    for pi, pen in enumerate(grid):
+        ctes += _effects_sql(f"g{pi}_", keys, pen)
+        joins = " ".join(f"LEFT JOIN g{pi}_{j} ON s.{k} IS NOT DISTINCT FROM g{pi}_{j}.k" for j, k in enumerate(keys, 1))
+        terms = "".join(f" + g{pi}_{j}.b" for j in range(1, len(keys) + 1))
+        ctes.append(f"p{pi} AS (SELECT s.rating, mu.mu{terms} AS p FROM test s CROSS JOIN mu {joins})")
+        rows.append(
+            f"SELECT CAST({pen!r} AS DOUBLE) AS penalty, "
+            f"CASE WHEN count(*) FILTER (WHERE p IS NULL) = 0 AND count(*) > 0 "
+            f"THEN sqrt(avg((rating - p) * (rating - p))) END AS rmse, "
+            f"count(*) FILTER (WHERE p IS NULL) AS n_missing FROM p{pi}")
+    return f"WITH {', '.join(ctes)} " + " UNION ALL ".join(rows)
+
+
+_INNER_TRAIN = f"SELECT * FROM ({_split_sql().INNER_HOLDOUT_SQL}) x WHERE split = 'train'"
+_INNER_TEST = f"SELECT * FROM ({_split_sql().INNER_HOLDOUT_SQL}) x WHERE split = 'test'"
+_OUTER_TRAIN = f"SELECT * FROM ({_split_sql().OUTER_HOLDOUT_SQL}) x WHERE split = 'train'"
+_VALIDATION = f"SELECT * FROM ({_split_sql().OUTER_HOLDOUT_SQL}) x WHERE split = 'validation'"
+
+PENALTY_SWEEP_SQL = f"SELECT penalty, rmse FROM ({sweep_sql(_INNER_TRAIN, _INNER_TEST, MODEL_KEYS[:2])}) s"
+
+PENALTY_SWEEP_FULL_MODEL_SQL = sweep_sql(_INNER_TRAIN, _INNER_TEST, MODEL_KEYS)
+
+BEST_PENALTY_SQL = f"SELECT penalty, rmse FROM ({PENALTY_SWEEP_SQL}) s ORDER BY rmse NULLS LAST, penalty LIMIT 1"
+
+MODEL_COMPARISON_SQL = f"""
+SELECT CAST(d.step AS INTEGER) AS step, d.method, d.rmse AS dev_rmse, f.rmse AS final_rmse
+FROM ({MODEL_LADDER_DEV_SQL}) d JOIN ({MODEL_LADDER_FINAL_SQL}) f ON d.step = f.step
+"""
+
+_FINAL_EFFECTS = _effects_sql("f", MODEL_KEYS, FINAL_PENALTY)
+
+
+def _final_model_sql(train_sql: str) -> str:
+    key_text = {
+        "week": "regexp_replace(strftime(k, '%Y-%m-%d'), '^\\+', '')",
+    }
+    parts = ["SELECT 0 AS effect, CAST(NULL AS VARCHAR) AS key, mu AS value, (SELECT count(*) FROM train) AS n FROM mu"]
+    for j, key in enumerate(MODEL_KEYS, start=1):
+        text = key_text.get(key, "CAST(k AS VARCHAR)")
+        parts.append(f"SELECT {j} AS effect, {text} AS key, b AS value, n FROM f{j}")
+    ctes = [f"train AS ({train_sql})", "mu AS (SELECT avg(rating) AS mu FROM train)"]
+    ctes += [c.replace(" AS b FROM", " AS b, count(*) AS n FROM") for c in _FINAL_EFFECTS]
+    return f"WITH {', '.join(ctes)} " + " UNION ALL ".join(parts)
+
+
+FIT_FINAL_MODEL_SQL = _final_model_sql(_OUTER_TRAIN)
+
+_SCORED_VALIDATION_SQL = (
+    f"WITH train AS ({_OUTER_TRAIN}), mu AS (SELECT avg(rating) AS mu FROM train), {', '.join(_FINAL_EFFECTS)} "
+    f"SELECT s.row_id, s.genres, s.rating, mu.mu + f1.b + f2.b + f3.b + f4.b + f5.b AS prediction "
+    f"FROM ({_VALIDATION}) s CROSS JOIN mu "
+    + " ".join(f"LEFT JOIN f{j} ON s.{k} IS NOT DISTINCT FROM f{j}.k" for j, k in enumerate(MODEL_KEYS, 1)))
+
+SCORE_VALIDATION_SQL = (
+    f"SELECT row_id, rating, prediction, rating - prediction AS residual FROM ({_SCORED_VALIDATION_SQL}) v")
+
+RMSE_BY_GENRES_SQL = f"""
+SELECT genres, count(*) AS n, count(*) FILTER (WHERE prediction IS NULL) AS n_missing,
+       CASE WHEN count(*) FILTER (WHERE prediction IS NULL) = 0
+            THEN sqrt(avg((rating - prediction) * (rating - prediction))) END AS rmse
+FROM ({_SCORED_VALIDATION_SQL}) v GROUP BY genres
+"""

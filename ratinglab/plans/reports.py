@@ -9,6 +9,9 @@ from ratinglab.functions.columns import extract_release_year, is_valid_rating
 from ratinglab.operators import profiles, quality, sketches
 from ratinglab.operators.effects import effect_col, predict
 from ratinglab.plans.context import MODEL_KEYS, Analysis
+from ratinglab.plans.splits import (
+    INNER_HOLDOUT_FULL_SQL, INNER_HOLDOUT_SQL, OUTER_HOLDOUT_SQL, OUTER_TRAIN_SQL, VALID_RATINGS_SQL_LIST,
+)
 
 PROFILE_COLUMNS = ["user_id", "item_id", "rating", "ts", "title", "genres"]
 # Genre combinations need this many training ratings to be profiled.
@@ -226,3 +229,171 @@ def smooth_trend(spark: SparkSession, data_dir: str, grid: int = 80, span: float
     pts = weekly.select(F.unix_micros("week").cast("double").alias("x"), F.col("rating").alias("y"))
     curve = loess(pts, "x", "y", grid=grid, span=span)
     return curve.select("point", F.timestamp_micros(F.round("x").cast("long")).alias("week"), "fit", "lower", "upper")
+
+
+# Reference SQL ----------------------------------------------------------------
+# DuckDB statements of what the report jobs return, over views named
+# ``ratings`` and ``catalogue``; the tests compare each job with its statement.
+INNER_TRAIN_ROWS_SQL = f"SELECT * FROM ({INNER_HOLDOUT_SQL}) i WHERE split = 'train'"
+INNER_TEST_ROWS_SQL = f"SELECT * FROM ({INNER_HOLDOUT_SQL}) i WHERE split = 'test'"
+
+RATING_HISTOGRAM_SQL = f"""
+SELECT rating, count(*) AS quantity, coalesce(rating IN {VALID_RATINGS_SQL_LIST}, false) AS valid
+FROM ratings GROUP BY rating
+"""
+
+GLOBAL_MEAN_SQL = f"""
+SELECT 'inner_train' AS dataset, avg(rating) AS mean, count(*) AS n FROM ({INNER_TRAIN_ROWS_SQL}) a
+UNION ALL
+SELECT 'outer_train' AS dataset, avg(rating) AS mean, count(*) AS n FROM ({OUTER_TRAIN_SQL}) b
+"""
+
+ITEM_RATING_STATS_SQL = f"""
+WITH t AS ({INNER_TRAIN_ROWS_SQL}), mu AS (SELECT avg(rating) AS mu FROM t)
+SELECT item_id, count(*) AS n, sum(rating) AS total, sum(rating) / count(*) AS mean,
+       sum(rating) / count(*) - any_value(mu.mu) AS "offset"
+FROM t CROSS JOIN mu GROUP BY item_id
+"""
+
+YEAR_ITEM_COUNTS_SQL = f"""
+SELECT release_year, item_id, count(*) AS n FROM ({INNER_TRAIN_ROWS_SQL}) t GROUP BY release_year, item_id
+"""
+
+ITEM_TITLES_SQL = f"SELECT DISTINCT item_id, title FROM ({OUTER_TRAIN_SQL}) t"
+
+WEEKLY_TREND_SQL = f"""
+SELECT week, avg(rating) AS rating, count(*) AS n FROM ({INNER_TRAIN_ROWS_SQL}) t GROUP BY week
+"""
+
+
+def group_profile_sql(rows_sql: str, key: str) -> str:
+    """Per ``key``: n, mean, standard error (null for one row) and the two-se band."""
+    return f"""
+SELECT {key}, n, mean, se, mean - 2 * se AS lower, mean + 2 * se AS upper FROM (
+  SELECT {key}, count(*) AS n, avg(rating) AS mean,
+         CASE WHEN count(*) > 1 THEN stddev_samp(rating) / sqrt(count(*)) END AS se
+  FROM ({rows_sql}) t GROUP BY {key}) g
+"""
+
+
+RELEASE_YEAR_PROFILE_SQL = group_profile_sql(INNER_TRAIN_ROWS_SQL, "release_year")
+
+GENRE_RANKING_SQL = f"""
+SELECT *, CAST(row_number() OVER (ORDER BY mean, genres NULLS FIRST) AS INTEGER) AS rank
+FROM ({group_profile_sql(INNER_TRAIN_ROWS_SQL, "genres")}) p WHERE n >= {MIN_GENRE_SUPPORT}
+"""
+
+POPULARITY_BOX_STATS_SQL = f"""
+WITH c AS ({YEAR_ITEM_COUNTS_SQL}),
+q AS (
+  SELECT release_year, count(*) AS items, quantile_cont(n, 0.25) AS q1, quantile_cont(n, 0.5) AS median,
+         quantile_cont(n, 0.75) AS q3
+  FROM c GROUP BY release_year),
+f AS (SELECT *, q1 - 1.5 * (q3 - q1) AS lo, q3 + 1.5 * (q3 - q1) AS hi FROM q)
+SELECT f.release_year, any_value(f.items) AS items, any_value(f.q1) AS q1, any_value(f.median) AS median,
+       any_value(f.q3) AS q3,
+       min(c.n) FILTER (WHERE c.n >= f.lo) AS lower_whisker,
+       max(c.n) FILTER (WHERE c.n <= f.hi) AS upper_whisker,
+       coalesce(list_sort(list(c.n) FILTER (WHERE c.n < f.lo OR c.n > f.hi)), []) AS outliers
+FROM f JOIN c ON f.release_year IS NOT DISTINCT FROM c.release_year
+GROUP BY f.release_year
+"""
+
+DISTINCT_COUNTS_SQL = " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, count(DISTINCT {c}) + max(CASE WHEN {c} IS NULL THEN 1 ELSE 0 END) AS distinct "
+    f"FROM ({OUTER_TRAIN_SQL}) t" for c in PROFILE_COLUMNS)
+
+TABLE_SHAPE_SQL = f"""
+WITH o AS ({OUTER_HOLDOUT_SQL}), i AS ({INNER_HOLDOUT_FULL_SQL})
+SELECT 'ratings' AS dataset, count(*) AS rows, 4 AS columns FROM ratings
+UNION ALL SELECT 'enriched', count(*), 8 FROM ratings
+UNION ALL SELECT 'outer_train', count(*) FILTER (WHERE split = 'train'), 9 FROM o
+UNION ALL SELECT 'validation', count(*) FILTER (WHERE split = 'validation'), 9 FROM o
+UNION ALL SELECT 'inner_train', count(*) FILTER (WHERE split = 'train'), 9 FROM i
+UNION ALL SELECT 'inner_test', count(*) FILTER (WHERE split = 'test'), 9 FROM i
+UNION ALL SELECT 'dropped', count(*) FILTER (WHERE split = 'dropped'), 9 FROM i
+"""
+
+_ORPHAN_SQL = "r.item_id NOT IN (SELECT item_id FROM catalogue)"
+_BAD_TS_SQL = "(r.ts IS NULL OR r.ts <= 0 OR r.ts >= 100000000000)"
+
+VALIDATE_RATINGS_SQL = f"""
+SELECT 'rows' AS "check", count(*) AS rows FROM ratings
+UNION ALL SELECT 'null_rating', count(*) FILTER (WHERE rating IS NULL) FROM ratings
+UNION ALL SELECT 'off_scale', count(*) FILTER (WHERE rating IS NOT NULL AND rating NOT IN {VALID_RATINGS_SQL_LIST}) FROM ratings
+UNION ALL SELECT 'bad_ts', count(*) FILTER (WHERE {_BAD_TS_SQL}) FROM ratings r
+UNION ALL SELECT 'orphan_item', count(*) FILTER (WHERE {_ORPHAN_SQL}) FROM ratings r
+UNION ALL SELECT 'repeated_row', (SELECT count(*) FROM ratings) - (SELECT count(*) FROM (SELECT DISTINCT * FROM ratings) d)
+UNION ALL SELECT 'repeated_pair', CAST(coalesce(sum(c) FILTER (WHERE c > 1), 0) AS BIGINT)
+  FROM (SELECT count(*) AS c FROM ratings GROUP BY user_id, item_id) p
+"""
+
+QUARANTINE_INVALID_RATINGS_SQL = f"""
+SELECT * FROM (
+  SELECT r.user_id, r.item_id, r.rating, r.ts,
+         CASE WHEN r.rating IS NULL THEN 'null_rating'
+              WHEN r.rating NOT IN {VALID_RATINGS_SQL_LIST} THEN 'off_scale'
+              WHEN {_BAD_TS_SQL} THEN 'bad_ts'
+              WHEN {_ORPHAN_SQL} THEN 'orphan_item' END AS reason
+  FROM ratings r) q
+WHERE reason IS NOT NULL
+"""
+
+REPEATED_RATINGS_SQL = """
+SELECT user_id, item_id, CAST(sum(c) AS BIGINT) AS n, CAST(sum(c) - count(*) AS BIGINT) AS exact_copies,
+       count(DISTINCT rating) AS distinct_ratings, min(ts) AS first_ts, max(ts) AS last_ts
+FROM (SELECT user_id, item_id, rating, ts, count(*) AS c FROM ratings GROUP BY ALL) v
+GROUP BY user_id, item_id HAVING sum(c) > 1
+"""
+
+ORPHAN_RATINGS_SQL = f"""
+SELECT r.item_id, count(*) AS n, count(DISTINCT r.user_id) AS users, min(r.ts) AS first_ts, max(r.ts) AS last_ts
+FROM ratings r WHERE {_ORPHAN_SQL} GROUP BY r.item_id
+"""
+
+CATALOGUE_TITLE_ISSUES_SQL = r"""
+SELECT item_id, 'no_year' AS issue, title FROM catalogue WHERE NOT regexp_matches(title, '\([0-9]{4}\)')
+UNION ALL
+SELECT item_id, 'shared_title', title FROM catalogue
+  WHERE title IN (SELECT title FROM catalogue GROUP BY title HAVING count(*) > 1)
+UNION ALL
+SELECT item_id, 'untrimmed', title FROM catalogue WHERE regexp_matches(title, '^\s|\s$|  ')
+UNION ALL
+SELECT item_id, 'no_genres', title FROM catalogue WHERE genres IS NULL OR genres IN ('', '(no genres listed)')
+"""
+
+CATALOGUE_RELEASE_YEARS_SQL = r"""
+SELECT item_id, nullif(regexp_extract(title, '\(([0-9]{4})\)', 1), '') AS release_year FROM catalogue
+"""
+
+REGULARISED_ITEM_EFFECTS_SQL = f"""
+WITH t AS ({INNER_TRAIN_ROWS_SQL}), mu AS (SELECT avg(rating) AS mu FROM t)
+SELECT item_id, sum(rating - mu.mu) / (count(*) + CAST(2.25 AS DOUBLE)) AS effect, count(*) AS n
+FROM t CROSS JOIN mu GROUP BY item_id
+"""
+
+_ITEM_EFFECTS_SQL = f"""
+WITH t AS ({INNER_TRAIN_ROWS_SQL}), mu AS (SELECT avg(rating) AS mu FROM t)
+SELECT item_id, max(title) AS title, sum(rating - mu.mu) / count(*) AS effect, count(*) AS n
+FROM t CROSS JOIN mu GROUP BY item_id
+"""
+
+BEST_ITEMS_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY effect DESC, item_id) AS INTEGER) AS rank, item_id, title, effect, n
+FROM ({_ITEM_EFFECTS_SQL}) e ORDER BY effect DESC, item_id LIMIT {TOP_K}
+"""
+
+WORST_ITEMS_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY effect, item_id) AS INTEGER) AS rank, item_id, title, effect, n
+FROM ({_ITEM_EFFECTS_SQL}) e ORDER BY effect, item_id LIMIT {TOP_K}
+"""
+
+LARGEST_RESIDUALS_SQL = f"""
+WITH t AS ({INNER_TRAIN_ROWS_SQL}), mu AS (SELECT avg(rating) AS mu FROM t),
+b AS (SELECT item_id, sum(rating - mu.mu) / count(*) AS b FROM t CROSS JOIN mu GROUP BY item_id),
+r AS (SELECT s.row_id, s.item_id, s.title, s.rating - (mu.mu + b.b) AS residual
+      FROM ({INNER_TEST_ROWS_SQL}) s CROSS JOIN mu LEFT JOIN b ON s.item_id = b.item_id)
+SELECT CAST(row_number() OVER (ORDER BY abs(residual) DESC NULLS LAST, row_id) AS INTEGER) AS rank,
+       row_id, item_id, title, residual
+FROM r ORDER BY abs(residual) DESC NULLS LAST, row_id LIMIT {TOP_K}
+"""

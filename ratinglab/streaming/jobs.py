@@ -151,3 +151,36 @@ def streaming_dedup_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
 def streaming_ingest_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive lines parsed as they arrive into typed ratings, exactly once."""
     return ingest_deliveries(spark, data_dir)
+
+
+# Reference SQL ----------------------------------------------------------------
+# DuckDB statements of each stream's final result once every row has arrived,
+# over views named ``ratings`` and ``archive_lines``.
+_VALID_SQL = "(0.5, 1.0, 1.5, 2.0, 2.5, 3.0, 3.5, 4.0, 4.5, 5.0)"
+_WEEK_SQL = ("make_timestamp(CAST(((ts + 43200) - (((ts + 43200) % 604800) + 604800) % 604800 + 259200) "
+             "AS BIGINT) * 1000000)")
+
+STREAMING_WEEKLY_TREND_SQL = f"""
+SELECT {_WEEK_SQL} AS week, count(*) AS n, avg(rating) AS rating
+FROM ratings WHERE rating IN {_VALID_SQL} AND ts IS NOT NULL GROUP BY 1
+"""
+
+STREAMING_ITEM_STATS_SQL = f"""
+SELECT item_id, count(*) AS n, sum(rating) AS total, sum(rating) / count(*) AS mean, max(ts) AS last_ts
+FROM ratings WHERE rating IN {_VALID_SQL} GROUP BY item_id
+"""
+
+STREAMING_RATING_HISTOGRAM_SQL = f"""
+SELECT rating, count(*) AS quantity, coalesce(rating IN {_VALID_SQL}, false) AS valid FROM ratings GROUP BY rating
+"""
+
+STREAMING_DEDUP_RATINGS_SQL = "SELECT DISTINCT user_id, item_id, rating, ts FROM ratings"
+
+
+def _streaming_ingest_sql() -> str:
+    from ratinglab.plans.deliveries import PARSE_RATING_LINES_SQL
+
+    return f"SELECT * FROM ({PARSE_RATING_LINES_SQL}) p WHERE rating IN {_VALID_SQL}"
+
+
+STREAMING_INGEST_DELIVERIES_SQL = _streaming_ingest_sql()

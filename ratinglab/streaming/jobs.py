@@ -24,6 +24,10 @@ HISTOGRAM = "rating double, quantity bigint, valid boolean"
 WEEKLY = "week timestamp, n bigint, rating double"
 ITEM_STATS = "item_id bigint, n bigint, total double, mean double, last_ts bigint"
 
+STATE_STORE_CONF = "spark.sql.streaming.stateStore.providerClass"
+# Keeps large state on executor disk, checkpointed to the shared folder.
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 def stream_files(spark: SparkSession, folder: str, glob: str, schema, max_files: int | None = None) -> DataFrame:
     """Files of ``folder`` matching ``glob`` read as a stream, with a declared schema."""
@@ -111,6 +115,8 @@ def dedup_ratings(spark: SparkSession, folder: str, glob: str = "ratings.parquet
     cluster by the state store (RocksDB keeps it on local disk, checkpointed
     to the shared folder)."""
     ws = _workspace(spark, folder, glob)
+    if not spark.conf.get(STATE_STORE_CONF, None):
+        spark.conf.set(STATE_STORE_CONF, ROCKSDB_PROVIDER)
     s = stream_files(spark, folder, glob, RATINGS_SCHEMA)
     return run_append(s.dropDuplicates(["user_id", "item_id", "rating", "ts"]), ws, "dedup_ratings")
 

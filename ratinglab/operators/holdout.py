@@ -12,6 +12,7 @@ bucket are ranked. The chosen rows are exactly those of a full sort.
 
 from __future__ import annotations
 
+import math
 from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, Window
@@ -64,11 +65,27 @@ def quantile_breaks(rows: DataFrame, value: str = "rating") -> list[float]:
     Spark's exact percentile keeps one counter per distinct value, so this is
     a small aggregate for a rating scale.
     """
-    r = rows.agg(F.percentile(F.col(value), F.array(*[F.lit(p) for p in (0.0, 0.25, 0.5, 0.75, 1.0)]))
-                 .alias("q")).collect()[0]["q"]
-    if r is None:
-        return []
-    return sorted(set(float(x) for x in r))
+    return _breaks_and_count(rows, value)[0]
+
+
+def _breaks_and_count(rows: DataFrame, value: str) -> tuple[list[float], int]:
+    r = rows.agg(F.percentile(F.col(value), F.array(*[F.lit(p) for p in (0.0, 0.25, 0.5, 0.75, 1.0)])).alias("q"),
+                 F.count(F.col(value)).alias("n")).collect()[0]
+    if r["q"] is None:
+        return [], 0
+    return sorted(set(float(x) for x in r["q"])), int(r["n"])
+
+
+def prefix_length(rows_per_stratum: int) -> int:
+    """Hex digits of the hash prefix that splits a stratum into buckets.
+
+    About sqrt(n) buckets of about sqrt(n) rows each: the running totals run
+    over the buckets and the final ranking over the rows of one bucket, so
+    both stay near sqrt(n) rows per stratum (a million at 10^12 rows).
+    """
+    if rows_per_stratum <= 1:
+        return 1
+    return max(1, min(8, round(math.log(math.sqrt(rows_per_stratum), 16))))
 
 
 def stratum_of(value: Column, breaks: list[float]) -> Column:
@@ -88,19 +105,36 @@ def stratum_bounds(breaks: list[float]) -> list[tuple[int, float, float]]:
     return [(i, breaks[i - 1], breaks[i]) for i in range(1, len(breaks))]
 
 
+def _by_stratum(values: dict[int, object], cast: str) -> Column:
+    """A per-stratum constant as a CASE expression (at most four strata)."""
+    expr = None
+    for k, v in values.items():
+        cond = F.col("stratum") == F.lit(k)
+        expr = F.when(cond, F.lit(v)) if expr is None else expr.when(cond, F.lit(v))
+    return (expr if expr is not None else F.lit(None)).cast(cast)
+
+
 def stratified_draw(rows: DataFrame, fraction: float | str | Decimal, seed, id_col: str = "row_id",
-                    value: str = "rating", prefix_len: int = 5) -> DataFrame:
+                    value: str = "rating", prefix_len: int | None = None) -> DataFrame:
     """Flag the drawn rows: per stratum the first ``ceil(fraction * n)`` by
     (md5(seed:id), id). Adds ``stratum``, ``stratum_lower``, ``stratum_upper``
-    and ``drawn``."""
-    spark = rows.sparkSession
-    breaks = quantile_breaks(rows, value)
+    and ``drawn``.
+
+    Rows are counted per (stratum, hash prefix); running totals over that
+    table give, per stratum, the prefix bucket where the draw stops and how
+    many of its rows are still needed. Those few values come back to the
+    driver and enter the plan as constants, so the rows themselves pass once:
+    rows of other buckets are decided by comparing prefixes, and only the rows
+    of the one cut bucket per stratum are ranked."""
+    breaks, n = _breaks_and_count(rows, value)
     if not breaks:
         return rows.select("*", F.lit(None).cast("int").alias("stratum"),
                            F.lit(None).cast("double").alias("stratum_lower"),
                            F.lit(None).cast("double").alias("stratum_upper"),
                            F.lit(False).alias("drawn"))
-    bounds = spark.createDataFrame(stratum_bounds(breaks), "stratum int, stratum_lower double, stratum_upper double")
+    bounds = stratum_bounds(breaks)
+    if prefix_len is None:
+        prefix_len = prefix_length(n // len(bounds))
     frac = F.lit(Decimal(str(fraction)))
     h = F.md5(F.concat(F.lit(f"{seed}:"), F.col(id_col)))
     keyed = rows.select("*", stratum_of(F.col(value), breaks).alias("stratum"), h.alias("_h")) \
@@ -109,20 +143,27 @@ def stratified_draw(rows: DataFrame, fraction: float | str | Decimal, seed, id_c
     per_bucket = keyed.groupBy("stratum", "_bucket").agg(F.count(F.lit(1)).alias("_c"))
     running = Window.partitionBy("stratum").orderBy("_bucket").rowsBetween(Window.unboundedPreceding, 0)
     whole = Window.partitionBy("stratum")
-    cut = (
+    cuts = (
         per_bucket
         .withColumn("_cum", F.sum("_c").over(running))
         .withColumn("_n", F.sum("_c").over(whole))
         .withColumn("_m", F.ceil(F.col("_n") * frac).cast("long"))
         .where((F.col("_cum") - F.col("_c") < F.col("_m")) & (F.col("_cum") >= F.col("_m")))
-        .select("stratum", F.col("_bucket").alias("_cut"), (F.col("_m") - (F.col("_cum") - F.col("_c"))).alias("_need"))
+        .select("stratum", "_bucket", (F.col("_m") - (F.col("_cum") - F.col("_c"))).alias("_need"))
+        .collect()
     )
-    # One row per stratum (at most four): safe to broadcast at any scale.
-    joined = keyed.join(F.broadcast(cut.join(F.broadcast(bounds), "stratum", "right")), "stratum", "left")
-    clear = joined.where(F.col("_bucket") != F.col("_cut")).withColumn("drawn", F.col("_bucket") < F.col("_cut"))
-    edge = joined.where(F.col("_bucket") == F.col("_cut")).withColumn(
-        "drawn", F.row_number().over(Window.partitionBy("stratum").orderBy("_h", id_col)) <= F.col("_need"))
-    return clear.unionByName(edge).drop("_h", "_bucket", "_cut", "_need")
+    cut = _by_stratum({r["stratum"]: r["_bucket"] for r in cuts}, "string")
+    need = _by_stratum({r["stratum"]: r["_need"] for r in cuts}, "long")
+    framed = keyed.withColumns({
+        "stratum_lower": _by_stratum({k: lo for k, lo, _ in bounds}, "double"),
+        "stratum_upper": _by_stratum({k: hi for k, _, hi in bounds}, "double"),
+    })
+    # A stratum with no cut draws nothing (fraction 0): every row compares below a null cut as false.
+    clear = framed.where(cut.isNull() | (F.col("_bucket") != cut)).withColumn(
+        "drawn", F.coalesce(F.col("_bucket") < cut, F.lit(False)))
+    edge = framed.where(F.col("_bucket") == cut).withColumn(
+        "drawn", F.row_number().over(Window.partitionBy("stratum").orderBy("_h", id_col)) <= need)
+    return clear.unionByName(edge).drop("_h", "_bucket")
 
 
 def mark_seen(drawn: DataFrame, undrawn: DataFrame) -> DataFrame:

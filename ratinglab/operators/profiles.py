@@ -43,11 +43,16 @@ def distinct_counts(rows: DataFrame, columns: list[str]) -> DataFrame:
     return wide.selectExpr(f"stack({len(columns)}, {stack}) AS (column_name, distinct)")
 
 
-def approx_distinct_counts(rows: DataFrame, columns: list[str], rsd: float = 0.01, exact_below: int = 1000) -> DataFrame:
+def approx_distinct_counts(rows: DataFrame, columns: list[str], rsd: float = 0.015, exact_below: int = 1000) -> DataFrame:
     """HyperLogLog++ distinct counts per column (null counted as one value).
 
+    ``rsd`` 0.015 gives 2^13 registers per column: a relative standard error
+    near 1.2%, so a 5% error is beyond four standard errors, at half the
+    merge cost of 2^14 registers.
+
     Columns whose estimate could be under ``exact_below`` are counted exactly
-    in a second pass; those have few values, so the exact count is cheap."""
+    in a second pass. Those have few values, so each keeps a set of its
+    values, combined map-side, instead of a distinct expansion of the rows."""
     aggs = []
     for c in columns:
         aggs.append(F.approx_count_distinct(F.col(c), rsd).alias(f"a_{c}"))
@@ -56,9 +61,9 @@ def approx_distinct_counts(rows: DataFrame, columns: list[str], rsd: float = 0.0
     values = {c: int(est[f"a_{c}"] or 0) + int(est[f"z_{c}"] or 0) for c in columns}
     small = [c for c in columns if values[c] < 2 * exact_below]
     if small:
-        exact = rows.agg(*[F.count_distinct(F.struct(F.col(c))).alias(c) for c in small]).collect()[0]
+        exact = rows.agg(*[F.size(F.collect_set(F.col(c))).alias(c) for c in small]).collect()[0]
         for c in small:
-            values[c] = int(exact[c])
+            values[c] = int(exact[c]) + int(est[f"z_{c}"] or 0)
     spark = rows.sparkSession
     return spark.createDataFrame([(c, values[c]) for c in columns], "column_name string, distinct bigint")
 

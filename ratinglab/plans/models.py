@@ -166,8 +166,15 @@ def model_rows(model: AdditiveModel, penalty: float) -> DataFrame:
     return out
 
 
+def _final_model(an: Analysis, penalty: float) -> AdditiveModel:
+    """The five-effect model on outer training rows; at a ladder penalty it is
+    the model the final ladder already fitted and wrote."""
+    ladder_penalties = sorted({pen for _, _, _, pen in LADDER})
+    return an.model("outer", MODEL_KEYS, ladder_penalties if penalty in ladder_penalties else [penalty])
+
+
 def fit_final(an: Analysis, penalty: float = FINAL_PENALTY) -> DataFrame:
-    model = an.model("outer", MODEL_KEYS, [penalty])
+    model = _final_model(an, penalty)
     return an.ws.table(f"final_model_{penalty!r}", lambda: model_rows(model, penalty))
 
 
@@ -178,8 +185,8 @@ def fit_final_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def score_rows(an: Analysis, rows: DataFrame, penalty: float = FINAL_PENALTY) -> DataFrame:
-    model = an.model("outer", MODEL_KEYS, [penalty])
-    scored = predict(model, rows, {"prediction": (5, 0)})
+    model = _final_model(an, penalty)
+    scored = predict(model, rows, {"prediction": (5, model.penalty_index(penalty))})
     return scored.withColumn("residual", F.col("rating") - F.col("prediction"))
 
 

@@ -206,6 +206,36 @@ def rmse_by_genres(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.groupBy("genres").agg(*rmse_columns("rating", "prediction")).select("genres", "n", "n_missing", "rmse")
 
 
+def power_of_two_floor(n: F.Column) -> F.Column:
+    """The largest power of two not above a positive count, exact for longs."""
+    guess = F.floor(F.log2(n))
+
+    def two_to(k):
+        return F.pow(F.lit(2.0), k).cast("long")
+
+    low = two_to(guess)
+    exact = F.when(low > n, two_to(guess - 1)).when(two_to(guess + 1) <= n, two_to(guess + 1)).otherwise(low)
+    return F.when(n > 0, exact)
+
+
+def rmse_by_item_support(spark: SparkSession, data_dir: str, penalty: float = FINAL_PENALTY) -> DataFrame:
+    """The final model's validation error by the item's number of outer training
+    ratings, in doubling bins 1, 2-3, 4-7, ...; validation items with no
+    training rating form the bin 0-0. Shows where the penalty matters: the
+    thinly rated items whose effects it shrinks."""
+    an = Analysis(spark, data_dir)
+    model = _final_model(an, penalty)
+    support = model.tables[0].select(F.col("item_id").alias("_item"), F.col("n").alias("_support"))
+    scored = scored_validation(an)
+    joined = scored.join(support, scored["item_id"] == support["_item"], "left")
+    lower = F.coalesce(power_of_two_floor(F.col("_support")), F.lit(0).cast("long"))
+    return (joined.groupBy(lower.alias("support_from"))
+            .agg(*rmse_columns("rating", "prediction"))
+            .select("support_from",
+                    F.greatest(F.col("support_from") * 2 - 1, F.lit(0).cast("long")).alias("support_to"),
+                    "n", "n_missing", "rmse"))
+
+
 def _effects_sql(prefix: str, keys: list[str], penalty: float) -> list[str]:
     """CTEs ``{prefix}1 .. {prefix}m``: the recurrence at one penalty, in DuckDB."""
     ctes = []
@@ -311,7 +341,7 @@ FIT_FINAL_MODEL_SQL = _final_model_sql(_OUTER_TRAIN)
 
 _SCORED_VALIDATION_SQL = (
     f"WITH train AS ({_OUTER_TRAIN}), mu AS (SELECT avg(rating) AS mu FROM train), {', '.join(_FINAL_EFFECTS)} "
-    f"SELECT s.row_id, s.genres, s.rating, mu.mu + f1.b + f2.b + f3.b + f4.b + f5.b AS prediction "
+    f"SELECT s.row_id, s.item_id, s.genres, s.rating, mu.mu + f1.b + f2.b + f3.b + f4.b + f5.b AS prediction "
     f"FROM ({_VALIDATION}) s CROSS JOIN mu "
     + " ".join(f"LEFT JOIN f{j} ON s.{k} IS NOT DISTINCT FROM f{j}.k" for j, k in enumerate(MODEL_KEYS, 1)))
 
@@ -324,3 +354,21 @@ SELECT genres, count(*) AS n, count(*) FILTER (WHERE prediction IS NULL) AS n_mi
             THEN sqrt(avg((rating - prediction) * (rating - prediction))) END AS rmse
 FROM ({_SCORED_VALIDATION_SQL}) v GROUP BY genres
 """
+
+RMSE_BY_ITEM_SUPPORT_SQL = f"""
+WITH v AS ({_SCORED_VALIDATION_SQL}),
+sup AS (SELECT item_id, count(*) AS c FROM ({_OUTER_TRAIN}) t GROUP BY item_id),
+b AS (SELECT v.rating, v.prediction, sup.c, CAST(floor(log2(sup.c)) AS INTEGER) AS g
+      FROM v LEFT JOIN sup ON v.item_id = sup.item_id),
+e AS (SELECT rating, prediction,
+             CASE WHEN c IS NULL THEN CAST(0 AS BIGINT)
+                  WHEN (CAST(1 AS BIGINT) << g) > c THEN CAST(1 AS BIGINT) << (g - 1)
+                  WHEN (CAST(1 AS BIGINT) << (g + 1)) <= c THEN CAST(1 AS BIGINT) << (g + 1)
+                  ELSE CAST(1 AS BIGINT) << g END AS lo
+      FROM b)
+SELECT lo AS support_from, greatest(lo * 2 - 1, 0) AS support_to, count(*) AS n,
+       count(*) FILTER (WHERE prediction IS NULL) AS n_missing,
+       CASE WHEN count(*) FILTER (WHERE prediction IS NULL) = 0
+            THEN sqrt(avg((rating - prediction) * (rating - prediction))) END AS rmse
+FROM e GROUP BY lo
+"""

@@ -11,7 +11,7 @@ from ratinglab.operators.effects import AdditiveModel, effect_col, predict, rmse
 from ratinglab.plans.context import MODEL_KEYS, Analysis
 
 # The eight models of the ladder: (step, method, number of effects, penalty).
-# The method strings are the labels the original report prints.
+# The method strings are the labels under which the models are reported.
 LADDER = [
     (1, "Just the average", 0, 0.0),
     (2, "Movie Effect Model", 1, 0.0),

@@ -116,7 +116,9 @@ def sweep(model: AdditiveModel, test: DataFrame, effects: int) -> DataFrame:
 def penalty_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """RMSE of the regularised item + user model at each penalty 4.0 .. 5.5 on the inner split."""
     an = Analysis(spark, data_dir)
-    model = an.model("inner", MODEL_KEYS[:2], PENALTY_GRID)
+    # The first two effects of the five-effect sweep model are exactly the item
+    # and user effects at each penalty, so both sweeps share one fit.
+    model = an.model("inner", MODEL_KEYS, PENALTY_GRID)
     return an.ws.table("sweep_item_user", lambda: sweep(model, an.inner_test(), 2)).select("penalty", "rmse")
 
 

@@ -37,7 +37,7 @@ class Analysis:
         self._ratings = ratings
         self._catalogue = catalogue
         if key is None:
-            key = fingerprint("analysis-v2", table_path(data_dir, "ratings"), table_path(data_dir, "catalogue"))
+            key = fingerprint("analysis-v3", table_path(data_dir, "ratings"), table_path(data_dir, "catalogue"))
         self.ws = Workspace(spark, key)
         self._models: dict = {}
 
@@ -71,10 +71,11 @@ class Analysis:
 
     def outer(self) -> DataFrame:
         """The outer 90/10 split (seed 1): 'train' and 'validation'; drawn rows
-        with an unseen user or item return to training."""
+        with an unseen user or item return to training. Written with one
+        folder per split, so each side is read without scanning the other."""
         return self.ws.table("outer", lambda: stratified_holdout(
             self.keyed(), OUTER_FRACTION, OUTER_SEED, give_back=True, holdout_label="validation",
-            materialize=self.materializer("outer_work")))
+            materialize=self.materializer("outer_work")), partition_by=["split"])
 
     def outer_train(self) -> DataFrame:
         return self.outer().where(F.col("split") == "train").select(*SPLIT_COLUMNS)
@@ -87,7 +88,7 @@ class Analysis:
         'test' and 'dropped' (drawn rows with an unseen user or item)."""
         return self.ws.table("inner", lambda: stratified_holdout(
             self.outer_train(), INNER_FRACTION, INNER_SEED, give_back=False, holdout_label="test",
-            materialize=self.materializer("inner_work")))
+            materialize=self.materializer("inner_work")), partition_by=["split"])
 
     def inner_train(self) -> DataFrame:
         return self.inner().where(F.col("split") == "train").select(*SPLIT_COLUMNS)

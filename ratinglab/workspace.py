@@ -86,14 +86,21 @@ class Workspace:
     def committed(self, name: str) -> str | None:
         return self._attempt(name)[0]
 
-    def table(self, name: str, build: Callable[[], DataFrame], fmt: str = "parquet") -> DataFrame:
-        """Read ``name`` if it was written before, else build, write and read it."""
+    def table(self, name: str, build: Callable[[], DataFrame], fmt: str = "parquet",
+              partition_by: list[str] | None = None) -> DataFrame:
+        """Read ``name`` if it was written before, else build, write and read it.
+
+        ``partition_by`` writes one folder per value of those (low-cardinality)
+        columns, so readers filtering on them skip the other folders."""
         memo_key = (self.base, name)
         if memo_key in Workspace._memo:
             return Workspace._memo[memo_key]
         done, free = self._attempt(name)
         if done is None:
-            build().write.format(fmt).mode("errorifexists").save(free)
+            writer = build().write.format(fmt).mode("errorifexists")
+            if partition_by:
+                writer = writer.partitionBy(*partition_by)
+            writer.save(free)
             done = free
         df = self.spark.read.format(fmt).load(done)
         Workspace._memo[memo_key] = df

@@ -79,6 +79,24 @@ def _norm(v):
     return v
 
 
+def same_row(a: tuple, b: tuple, tol: float = 2e-6) -> bool:
+    """Rows match when every value is equal, floats to within `tol`: values
+    already rounded to six places can still differ by one unit in the last
+    place when the exact result sits on a rounding tie."""
+    if len(a) != len(b):
+        return False
+    for x, y in zip(a, b):
+        if isinstance(x, tuple) and isinstance(y, tuple):
+            if not same_row(x, y, tol):
+                return False
+        elif isinstance(x, float) and isinstance(y, float):
+            if not math.isclose(x, y, rel_tol=tol, abs_tol=tol):
+                return False
+        elif x != y:
+            return False
+    return True
+
+
 def rows_of_sql(con, sql: str, timestamp_columns=()) -> list[tuple]:
     wrapped = sql
     if timestamp_columns:

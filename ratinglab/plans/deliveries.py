@@ -34,7 +34,7 @@ class DeliveryStore:
     def __init__(self, spark: SparkSession, source: str):
         self.spark = spark
         self.source = source
-        self.ws = Workspace(spark, fingerprint("deliveries-v1", "source=" + source))
+        self.ws = Workspace(spark, fingerprint("deliveries-v2", "source=" + source))
 
     def batches(self) -> list[tuple[int, str]]:
         """Committed batches as (number, folder tag)."""
@@ -75,8 +75,14 @@ class DeliveryStore:
         n = len(self.batches())
         tag = f"b{n}-" + hashlib.sha1("\n".join(new).encode()).hexdigest()[:12]
         new_df = self.spark.createDataFrame([(a,) for a in new], "archive string")
-        classified = self.ws.table(f"batches/{tag}/classified",
-                                   lambda: archives.classify_lines(lines.join(F.broadcast(new_df), "archive", "left_semi")))
+        # The classified lines are written once, split into folders by status
+        # so each output below reads only its own; the raw text is kept only
+        # for rejected lines, the one output that needs it.
+        classified = self.ws.table(
+            f"batches/{tag}/classified",
+            lambda: archives.classify_lines(lines.join(F.broadcast(new_df), "archive", "left_semi")).withColumn(
+                "line", F.when(F.col("status") == "rejected", F.col("line"))),
+            partition_by=["status"])
         acc = classified.where(F.col("status") == "accepted")
         self.ws.table(f"batches/{tag}/ratings", lambda: acc.where(F.col("member") == archives.RATINGS_MEMBER).select(
             "archive", "line_no", "user_id", F.col("r_item_id").alias("item_id"), "rating", "ts"))

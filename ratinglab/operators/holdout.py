@@ -34,7 +34,9 @@ def with_row_ids(ratings: DataFrame, chunk: int = COPY_CHUNK) -> DataFrame:
     regenerated in chunks spread over the cluster.
     """
     counts = ratings.groupBy(*KEY_COLUMNS).agg(F.count(F.lit(1)).alias("_copies"))
-    small = counts.where(F.col("_copies") <= chunk).select(
+    # Nearly every row is unique: it keeps k = 1 without building an array.
+    single = counts.where(F.col("_copies") == 1).select(*KEY_COLUMNS, F.lit(1).cast("long").alias("_k"))
+    small = counts.where((F.col("_copies") > 1) & (F.col("_copies") <= chunk)).select(
         *KEY_COLUMNS, F.explode(F.sequence(F.lit(1).cast("long"), F.col("_copies"))).alias("_k")
     )
     big = (
@@ -50,7 +52,7 @@ def with_row_ids(ratings: DataFrame, chunk: int = COPY_CHUNK) -> DataFrame:
                                  F.least(F.col("_copies"), (F.col("_chunk") + 1) * chunk))).alias("_k"),
         )
     )
-    keyed = small.unionByName(big)
+    keyed = single.unionByName(small).unionByName(big)
     row_id = F.concat_ws(
         "-", F.col("user_id").cast("string"), F.col("item_id").cast("string"),
         rating_text("rating"), F.coalesce(F.col("ts").cast("string"), F.lit("null")),

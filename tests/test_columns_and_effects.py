@@ -140,3 +140,13 @@ def test_holdout_survives_repartitioning(keyed):
     a = stratified_holdout(keyed, "0.1", 1, True, "validation").select("row_id", "split").collect()
     b = stratified_holdout(keyed.repartition(13), "0.1", 1, True, "validation").select("row_id", "split").collect()
     assert sorted(a) == sorted(b)
+
+
+def test_row_ids_number_every_copy_whatever_the_group_size(spark):
+    # One unique row, a pair, a group larger than the chunk, and a row with no timestamp.
+    rows = [(1, 10, 4.0, 100)] + [(2, 20, 3.5, 200)] * 2 + [(3, 30, 5.0, 300)] * 11 + [(4, 40, 0.5, None)] * 3
+    df = spark.createDataFrame(rows, "user_id long, item_id long, rating double, ts long").repartition(5)
+    got = sorted(r["row_id"] for r in with_row_ids(df, chunk=4).collect())
+    want = sorted(["1-10-4.0-100-1"] + [f"2-20-3.5-200-{k}" for k in (1, 2)]
+                  + [f"3-30-5.0-300-{k}" for k in range(1, 12)] + [f"4-40-0.5-null-{k}" for k in (1, 2, 3)])
+    assert got == want

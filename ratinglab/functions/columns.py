@@ -69,5 +69,10 @@ def bad_timestamp(ts="ts") -> Column:
 
 
 def rating_text(rating="rating") -> Column:
-    """A rating with one decimal, as used in row ids."""
-    return F.format_string("%.1f", col_(rating))
+    """A rating with one decimal, as used in row ids.
+
+    Valid half-star ratings take a decimal cast, which prints the same text
+    as ``%.1f`` without a formatter call per row; other values use the
+    formatter."""
+    r = col_(rating)
+    return F.when(is_valid_rating(r), r.cast("decimal(2,1)").cast("string")).otherwise(F.format_string("%.1f", r))

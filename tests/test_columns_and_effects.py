@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from ratinglab.functions.columns import extract_release_year, is_valid_rating, round_to_week, week_label
+from ratinglab.functions.columns import extract_release_year, is_valid_rating, rating_text, round_to_week, week_label
 from ratinglab.operators.effects import fit_additive, predict, rmse
 from ratinglab.operators.holdout import stratified_holdout, with_row_ids
 
@@ -150,3 +150,12 @@ def test_row_ids_number_every_copy_whatever_the_group_size(spark):
     want = sorted(["1-10-4.0-100-1"] + [f"2-20-3.5-200-{k}" for k in (1, 2)]
                   + [f"3-30-5.0-300-{k}" for k in range(1, 12)] + [f"4-40-0.5-null-{k}" for k in (1, 2, 3)])
     assert got == want
+
+
+def test_rating_text_prints_one_decimal(spark):
+    vals = [0.5, 1.0, 3.5, 5.0, 0.25, 0.75, -1.0, 7.0, 123.456, float("nan"), None]
+    df = spark.createDataFrame([(v,) for v in vals], "rating double")
+    got = [r[0] for r in df.select(rating_text("rating")).collect()]
+    want = [r[0] for r in df.select(F.format_string("%.1f", "rating")).collect()]
+    assert got == want
+    assert got[:4] == ["0.5", "1.0", "3.5", "5.0"]

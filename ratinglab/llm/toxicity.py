@@ -35,8 +35,11 @@ WORDS, LANDMARKS, BUCKET_BITS = 24_000, 384, 17
 BUCKETS = 1 << BUCKET_BITS
 #: Characters looked at together, length of a subsequence, how far it reaches and the weight of a gap.
 LETTERS, LENGTH, REACH, DECAY = 24, 4, 5, 0.6
-#: Share of toxic texts among those with a word from which the word counts as marked, and the cost of all margins.
-LIKELY, MARGIN_COST = 0.6, 3000
+#: A word marks toxic texts when over this share of the texts with it is toxic, after so many texts of the usual
+#: share are added. Between the two shares it teaches nothing.
+LIKELY, UNLIKELY, PRIOR = 0.6, 0.3, 3
+#: Cost of all margins of a class together.
+MARGIN_COST = 3000
 REMEMBERED = 500_000
 
 _DROP = str.maketrans("", "", string.punctuation + string.digits)
@@ -134,11 +137,12 @@ def train(texts: list[str | None], labels: list[int]) -> Model:
         return constant
     # Words by how much more often toxic texts have them; the top ones and an even choice of the rest.
     ratio = sum(labels) / len(labels)
-    odds = {w: (n + ratio) / (n + seen[0][w] + 1) for w, n in seen[1].items()}
+    odds = {w: (n + PRIOR * ratio) / (n + seen[0][w] + PRIOR) for w, n in seen[1].items()}
     ranked = sorted(odds, key=lambda w: (-odds[w] * np.log1p(seen[1][w]), w))
     common = [w for w, _ in sorted(seen[0].items(), key=lambda e: (-e[1], e[0]))]
     rare = common[WORDS // 4::max(len(common) * 2 // WORDS, 1)]
-    words = list(dict.fromkeys([*ranked[:WORDS // 4], *common[:WORDS // 4], *rare[:WORDS // 2]]))
+    words = [w for w in dict.fromkeys([*ranked[:WORDS // 4], *common[:WORDS // 4], *rare[:WORDS // 2]])
+             if not UNLIKELY < odds.get(w, 0) <= LIKELY]
     landmarks = list(dict.fromkeys([*ranked[:LANDMARKS * 2 // 3], *common[:LANDMARKS // 3]]))
 
     table = np.zeros((len(landmarks), BUCKETS), np.float32)

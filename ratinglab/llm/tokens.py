@@ -29,7 +29,7 @@ def pieces(text: str) -> list[str]:
 
 
 class Encodings(dict):
-    """Piece to ``value(tokenizer, ids)``; starts anew when it has grown to ``REMEMBERED`` pieces."""
+    """Piece to ``value(tokenizer, ids)``; of ``REMEMBERED`` pieces, those not used for long are forgotten first."""
 
     def __init__(self, path: str, value: Callable[[Tokenizer, list[int]], object]):
         super().__init__()
@@ -37,11 +37,16 @@ class Encodings(dict):
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.value = value
+        self.older: dict[str, object] = {}
 
     def __missing__(self, piece: str) -> object:
-        if len(self) >= REMEMBERED:
+        found = self.older.get(piece)
+        if found is None:
+            found = self.value(self.tokenizer, self.tokenizer.encode(piece, add_special_tokens=False).ids)
+        if len(self) >= REMEMBERED // 2:
+            self.older = dict(self)
             self.clear()
-        found = self[piece] = self.value(self.tokenizer, self.tokenizer.encode(piece, add_special_tokens=False).ids)
+        self[piece] = found
         return found
 
 

@@ -63,9 +63,13 @@ def _profiles(docs: DataFrame) -> DataFrame:
 
 
 def _shared(runs: DataFrame, key: list[str]) -> DataFrame:
-    """The runs whose ``key`` occurs in more than one document, with the smallest id that has it."""
+    """The runs whose ``key`` occurs in more than one document, with the smallest id that has it.
+
+    The keys are written first: joined as a table of their own, the rows of a
+    passage that very many documents share can be split over several tasks.
+    """
     homes = runs.groupBy(*key).agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last")
-    return runs.join(homes.drop("last"), key).drop(*key)
+    return runs.join(stored(homes.drop("last"), "homes"), key).drop(*key)
 
 
 def _by_document(places: DataFrame) -> DataFrame:

@@ -29,9 +29,9 @@ from pyspark.sql import functions as F
 from ratinglab.llm.common import read_table
 
 #: Labelled texts learned from at most, chosen by a hash of their id.
-SAMPLE = 12_000
+SAMPLE = 6_000
 #: Training words at most, landmarks, and buckets of the hashed subsequences.
-WORDS, LANDMARKS, BUCKET_BITS = 24_000, 384, 17
+WORDS, LANDMARKS, BUCKET_BITS = 16_000, 320, 16
 BUCKETS = 1 << BUCKET_BITS
 #: Characters looked at together, length of a subsequence, how far it reaches and the weight of a gap.
 LETTERS, LENGTH, REACH, DECAY = 24, 4, 5, 0.6
@@ -130,9 +130,10 @@ def train(texts: list[str | None], labels: list[int]) -> Model:
     """Learn from labelled texts. Without both labels, every text scores the share of label 1."""
     share = (sum(labels) + 0.5) / (len(labels) + 1)
     constant = Model(np.zeros(BUCKETS, np.float32), -1.0, np.array([np.log(share / (1 - share)), 0, 0, 0, 0, 0]))
-    split = [text_words(t) for t in texts]
-    learn = [i for i in range(len(texts)) if i % 3]
-    seen = {y: Counter(w[:LETTERS - 1] for i in learn if labels[i] == y for w in set(split[i])) for y in (0, 1)}
+    seen: dict[int, Counter] = {0: Counter(), 1: Counter()}
+    for i, text in enumerate(texts):
+        if i % 3:
+            seen[labels[i]].update({w[:LETTERS - 1] for w in text_words(text)})
     if not seen[0] or not seen[1]:
         return constant
     # Words by how much more often toxic texts have them; the top ones and an even choice of the rest.
@@ -145,10 +146,9 @@ def train(texts: list[str | None], labels: list[int]) -> Model:
              if not UNLIKELY < odds.get(w, 0) <= LIKELY]
     landmarks = list(dict.fromkeys([*ranked[:LANDMARKS * 2 // 3], *common[:LANDMARKS // 3]]))
 
-    table = np.zeros((len(landmarks), BUCKETS), np.float32)
+    by_bucket = np.zeros((BUCKETS, len(landmarks)), np.float32)
     keys, weights = _subsequences(landmarks)
-    np.add.at(table, (np.arange(len(landmarks))[:, None], keys), weights)
-    by_bucket = np.ascontiguousarray(table.T)
+    np.add.at(by_bucket, (keys, np.arange(len(landmarks))[:, None]), weights)
 
     def kernel(batch: list[str]) -> np.ndarray:
         keys, weights = _subsequences(batch)
@@ -169,10 +169,15 @@ def train(texts: list[str | None], labels: list[int]) -> Model:
     w = _support_vector_machine(x, np.where(marked, 1.0, -1.0), cost)
     model = Model((by_bucket @ (root @ w[:-1])).astype(np.float32), float(w[-1]), constant.curve)
 
-    rest = [i for i in range(len(texts)) if not i % 3]
-    known = list({w for i in rest for w in split[i]})
-    score = dict(zip(known, model.score_words(known).tolist()))
-    features = np.array([_features(np.array([score[w] for w in split[i]])) for i in rest])
+    del by_bucket, x, seen, odds
+    rest = range(0, len(texts), 3)
+    features = []
+    for i in rest:
+        found = text_words(texts[i])
+        distinct = list(set(found))
+        score = dict(zip(distinct, model.score_words(distinct).tolist()))
+        features.append(_features(np.array([score[w] for w in found])))
+    features = np.array(features)
     return model._replace(curve=_logistic(features, np.array([labels[i] for i in rest], float)))
 
 

@@ -93,7 +93,7 @@ def _disguised(kind: str, value: str, choice: int) -> str:
     if kind == "email":
         return value.replace("@", (" @ ", "(at)", " [at] ")[choice % 3])
     if kind == "phone":
-        return value.lstrip("+").replace(" ", ("-", ".", " ")[choice % 3])
+        return re.sub("[+()]", "", value).replace(" ", ("-", ".", " ")[choice % 3])
     if kind == "card":
         return (". ", "_", ".")[choice % 3].join(re.findall(".{1,4}", _digits(value)))
     return value.replace(".", (" . ", ",", "[.]")[choice % 3])

@@ -9,7 +9,7 @@ from collections.abc import Callable
 from tokenizers import Tokenizer
 
 #: Pieces whose encoding a worker remembers.
-REMEMBERED = 500_000
+REMEMBERED = 1_000_000
 
 # White space as the tokenizers see it: Python's also has the four separators x1c to x1f.
 _SPACE, _OTHER = r"[^\S\x1c-\x1f]", r"[\S\x1c-\x1f]"

@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import functools
 import hashlib
+import heapq
 import re
 import string
 from collections import Counter
@@ -140,9 +141,9 @@ def train(texts: list[str | None], labels: list[int]) -> Model:
     ratio = sum(labels) / len(labels)
     odds = {w: (n + PRIOR * ratio) / (n + seen[0][w] + PRIOR) for w, n in seen[1].items()}
     ranked = sorted(odds, key=lambda w: (-odds[w] * np.log1p(seen[1][w]), w))
-    common = [w for w, _ in sorted(seen[0].items(), key=lambda e: (-e[1], e[0]))]
-    rare = common[WORDS // 4::max(len(common) * 2 // WORDS, 1)]
-    words = [w for w in dict.fromkeys([*ranked[:WORDS // 4], *common[:WORDS // 4], *rare[:WORDS // 2]])
+    common = heapq.nsmallest(WORDS // 4, seen[0], key=lambda w: (-seen[0][w], w))
+    rare = sorted(seen[0])[::max(2 * len(seen[0]) // WORDS, 1)]
+    words = [w for w in dict.fromkeys([*ranked[:WORDS // 4], *common, *rare])
              if not UNLIKELY < odds.get(w, 0) <= LIKELY]
     landmarks = list(dict.fromkeys([*ranked[:LANDMARKS * 2 // 3], *common[:LANDMARKS // 3]]))
 
@@ -167,7 +168,7 @@ def train(texts: list[str | None], labels: list[int]) -> Model:
     cost = np.log1p([seen[0][w] + seen[1][w] for w in words])
     cost = np.where(marked, cost / max(cost[marked].sum(), 1), cost / max(cost[~marked].sum(), 1)) * MARGIN_COST
     w = _support_vector_machine(x, np.where(marked, 1.0, -1.0), cost)
-    model = Model((by_bucket @ (root @ w[:-1])).astype(np.float32), float(w[-1]), constant.curve)
+    model = Model(by_bucket @ (root @ w[:-1]).astype(np.float32), float(w[-1]), constant.curve)
 
     del by_bucket, x, seen, odds
     rest = range(0, len(texts), 3)

@@ -1,107 +1,91 @@
-"""Local quadratic regression (LOESS) through a series of points, as a Spark job.
+"""Local quadratic regression (LOESS) through a series of points.
 
-At each of ``grid`` equally spaced x values, a weighted least-squares
-quadratic is fitted over the nearest ``span`` share of the points with
-tricube weights on distance / (largest distance among them). The nearest
-points of a grid value are a run of consecutive points in x order; the run is
-found with an as-of match of the grid against the run midpoints, and points
-are attached to grid values by an equi-join on index buckets. The weighted
-moments are aggregated per grid value and the 3x3 normal equations are
-solved in column expressions. The band is fit -/+ z standard errors, with the
-residual scale estimated from the fit interpolated at the points.
+At each of ``grid`` equally spaced x values, a weighted least-squares quadratic
+is fitted over the nearest ``span`` share of the points, with tricube weights
+on distance / (largest distance among them). The band is fit -/+ z standard
+errors; the residual scale comes from the same fit at every point of the series.
+
+A series has one point per week or the like, so it is small and every task gets
+all of it; the places to fit are spread over the tasks. A few wrong timestamps
+can stretch the grid far beyond nearly all points, where double precision loses
+every digit of the normal equations. They are solved with 60 digits instead.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
+from decimal import Decimal, localcontext
 
-from pyspark.sql import DataFrame, Window
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+DIGITS = 60
+
+
+def local_fit(xs: np.ndarray, ys: np.ndarray, q: int, at: float) -> tuple[float, float, float] | None:
+    """Fit at ``at`` over its ``q`` nearest points: value, squared norm of the smoothing weights, weight of ``at`` itself.
 
-def _first_inverse_row(S):
-    S0, S1, S2, S3, S4 = S
-    det = S0 * (S2 * S4 - S3 * S3) - S1 * (S1 * S4 - S2 * S3) + S2 * (S1 * S3 - S2 * S2)
-    safe = F.when(F.abs(det) > F.lit(1e-300), det)
-    return ((S2 * S4 - S3 * S3) / safe, (S2 * S3 - S1 * S4) / safe, (S1 * S3 - S2 * S2) / safe)
+    None when the points with weight do not determine a quadratic.
+    """
+    near = np.argsort(np.abs(xs - at), kind="stable")[:q]
+    with localcontext() as context:
+        context.prec = DIGITS
+        centre = Decimal(float(at))
+        offsets = [Decimal(float(x)) - centre for x in xs[near]]
+        reach = max(abs(t) for t in offsets) or Decimal(1)
+        S, T, Y = [Decimal(0)] * 5, [Decimal(0)] * 5, [Decimal(0)] * 3
+        for offset, y in zip(offsets, ys[near]):
+            t = offset / reach
+            w = (1 - abs(t) ** 3) ** 3
+            if not w:
+                continue
+            y, power = Decimal(float(y)), w
+            for k in range(5):
+                S[k] += power
+                T[k] += power * w
+                if k < 3:
+                    Y[k] += power * y
+                power *= t
+        first = (S[2] * S[4] - S[3] * S[3], S[2] * S[3] - S[1] * S[4], S[1] * S[3] - S[2] * S[2])
+        det = S[0] * first[0] + S[1] * first[1] + S[2] * first[2]
+        if det <= S[0] ** 3 * Decimal(10) ** (10 - DIGITS):
+            return None
+        a, b, c = (f / det for f in first)
+        norm = a * a * T[0] + b * b * T[2] + c * c * T[4] + 2 * (a * b * T[1] + a * c * T[2] + b * c * T[3])
+        return float(a * Y[0] + b * Y[1] + c * Y[2]), float(norm), float(a)
 
 
 def loess(points: DataFrame, x: str, y: str, grid: int = 80, span: float = 0.75, z: float = 1.96) -> DataFrame:
-    """(point, x, fit, lower, upper) at ``grid`` values from min(x) to max(x)."""
+    """(point, x, fit, lower, upper) at ``grid`` values from min(x) to max(x); ``points`` has one row per x."""
     spark = points.sparkSession
-    pts = points.where(F.col(x).isNotNull() & F.col(y).isNotNull()).select(
-        F.col(x).cast("double").alias("x"), F.col(y).cast("double").alias("y"))
-    stats = pts.agg(F.count(F.lit(1)).alias("n"), F.min("x").alias("lo"), F.max("x").alias("hi")).collect()[0]
-    n, lo, hi = stats["n"], stats["lo"], stats["hi"]
     schema = "point int, x double, fit double, lower double, upper double"
+    series = points.where(F.col(x).isNotNull() & F.col(y).isNotNull()).select(
+        F.col(x).cast("double").alias("x"), F.col(y).cast("double").alias("y")).toPandas().sort_values(["x", "y"])
+    n = len(series)
     if not n:
         return spark.createDataFrame([], schema)
+    xs, ys = series["x"].to_numpy(), series["y"].to_numpy()
     q = max(min(int(math.floor(span * n + 1e-9)), n), 1)
-    step = (hi - lo) / (grid - 1) if grid > 1 else 0.0
-    grid_df = spark.range(grid).select((F.col("id") + 1).cast("int").alias("point"),
-                                       (F.lit(lo) + F.col("id") * F.lit(step)).alias("g"))
-    # The series has one point per distinct x (weeks here), so ordering it in one task is small.
-    order = Window.orderBy("x", "y")
-    idx = pts.withColumn("i", F.row_number().over(order) - 1)
-    runs = idx.select("i", "x", F.lead("x", q - 1).over(order).alias("x_end")).where(F.col("x_end").isNotNull())
-    # As-of match: the first run whose midpoint is at or beyond g, and the one before it.
-    marks = runs.select(F.lit(1).alias("kind"), (F.col("x") + F.col("x_end")).alias("key"), "i", F.lit(None).cast("int").alias("point"),
-                        F.lit(None).cast("double").alias("g")).unionByName(
-        grid_df.select(F.lit(0).alias("kind"), (2 * F.col("g")).alias("key"), F.lit(None).cast("long").alias("i"), "point", "g"))
-    ahead = Window.orderBy("key", "kind").rowsBetween(0, Window.unboundedFollowing)
-    matched = marks.withColumn("nxt", F.first("i", ignorenulls=True).over(ahead)).where(F.col("kind") == 0)
-    last_start = n - q
-    cand = matched.select("point", "g", F.explode(F.array(
-        F.coalesce(F.col("nxt"), F.lit(last_start)) - 1, F.coalesce(F.col("nxt"), F.lit(last_start)))).alias("i"))
-    cand = cand.where((F.col("i") >= 0) & (F.col("i") <= last_start))
-    cand = cand.join(runs.select("i", F.col("x").alias("x0"), "x_end"), "i")
-    cand = cand.withColumn("D", F.greatest(F.col("g") - F.col("x0"), F.col("x_end") - F.col("g")))
-    best = cand.withColumn("r", F.row_number().over(Window.partitionBy("point").orderBy("D", "i"))).where(F.col("r") == 1) \
-        .select("point", "g", F.col("i").alias("start"), "D")
-    # Attach the q points of each run through index buckets (an equi-join).
-    bsize = max(1, n // 1024)
-    spans = best.select("point", "g", "start", "D", F.explode(F.sequence(
-        F.floor(F.col("start") / bsize).cast("long"), F.floor((F.col("start") + q - 1) / bsize).cast("long"))).alias("b"))
-    near = spans.join(idx.withColumn("b", F.floor(F.col("i") / bsize).cast("long")), "b").where(
-        (F.col("i") >= F.col("start")) & (F.col("i") <= F.col("start") + q - 1))
-    D = F.when(F.col("D") > 0, F.col("D")).otherwise(F.lit(1.0))
-    t = (F.col("x") - F.col("g")) / D
-    u = F.least(F.abs(t), F.lit(1.0))
-    w = F.pow(1 - F.pow(u, 3), 3)
-    near = near.select("point", "g", t.alias("t"), w.alias("w"), "y")
-    mom = near.groupBy("point", "g").agg(
-        *[F.sum(F.col("w") * F.pow("t", k)).alias(f"S{k}") for k in range(5)],
-        *[F.sum(F.col("w") * F.col("w") * F.pow("t", k)).alias(f"T{k}") for k in range(5)],
-        *[F.sum(F.col("w") * F.col("y") * F.pow("t", k)).alias(f"Y{k}") for k in range(3)])
-    S = [F.col(f"S{k}") for k in range(5)]
-    T = [F.col(f"T{k}") for k in range(5)]
-    a0, a1, a2 = _first_inverse_row(S)
-    fit = a0 * F.col("Y0") + a1 * F.col("Y1") + a2 * F.col("Y2")
-    lnorm = (a0 * a0 * T[0] + a1 * a1 * T[2] + a2 * a2 * T[4]
-             + 2 * a0 * a1 * T[1] + 2 * a0 * a2 * T[2] + 2 * a1 * a2 * T[3])
-    # One row per grid value; checkpointed because it is read twice.
-    solved = mom.select("point", "g", fit.alias("fit"), F.sqrt(F.greatest(lnorm, F.lit(0.0))).alias("lnorm"),
-                        a0.alias("a00")).checkpoint(eager=True)
-    # Residual scale: the fit and the self-weight interpolated at each point.
-    nxt = Window.orderBy("point")
-    seg = solved.select((F.col("point") - 1).alias("k"), "g", "fit", "a00",
-                        F.lead("g").over(nxt).alias("g2"), F.lead("fit").over(nxt).alias("fit2"),
-                        F.lead("a00").over(nxt).alias("a002")).where(F.col("g2").isNotNull())
-    if step > 0:
-        kcol = F.least(F.greatest(F.floor((F.col("x") - F.lit(lo)) / F.lit(step)), F.lit(0)), F.lit(grid - 2)).cast("long")
-        at = pts.withColumn("k", kcol).join(F.broadcast(seg), "k")
-        frac = (F.col("x") - F.col("g")) / (F.col("g2") - F.col("g"))
-        yhat = F.col("fit") + frac * (F.col("fit2") - F.col("fit"))
-        self_w = F.col("a00") + frac * (F.col("a002") - F.col("a00"))
-        sq = F.pow(F.col("y") - yhat, 2)
-        finite = sq.isNotNull() & ~F.isnan(sq) & self_w.isNotNull() & ~F.isnan(self_w)
-        res = at.where(finite).agg(F.sum(sq).alias("rss"), F.sum(self_w).alias("enp")).collect()[0]
-        rss, enp = res["rss"] or 0.0, res["enp"] or 0.0
-    else:
-        rss, enp = 0.0, 1.0
-    dof = n - enp
-    s = math.sqrt(rss / dof) if dof > 0 and rss > 0 else 0.0
-    out = solved.select("point", F.col("g").alias("x"), "fit",
-                        (F.col("fit") - F.lit(z * s) * F.col("lnorm")).alias("lower"),
-                        (F.col("fit") + F.lit(z * s) * F.col("lnorm")).alias("upper"))
-    return out
+    places = np.concatenate([np.linspace(xs[0], xs[-1], grid), xs])
+
+    def fit(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            found = [local_fit(xs, ys, q, places[i]) or (None, None, None) for i in batch["id"]]
+            yield pd.DataFrame({"id": batch["id"], **{c: [f[k] for f in found] for k, c in enumerate(("fit", "norm", "own"))}})
+
+    fits = (spark.range(len(places)).repartition(min(len(places), 32), "id")
+            .mapInPandas(fit, "id long, fit double, norm double, own double").toPandas().sort_values("id"))
+    at_points = fits.iloc[grid:].reset_index(drop=True)
+    known = at_points["fit"].notna()
+    rss = ((ys - at_points["fit"])[known] ** 2).sum()
+    freedom = (1 - 2 * at_points["own"] + at_points["norm"])[known].sum()
+    scale = math.sqrt(rss / freedom) if freedom > 1e-9 else 0.0
+    rows = []
+    for point, (value, norm) in enumerate(zip(fits["fit"][:grid], fits["norm"][:grid])):
+        lost = value is None or math.isnan(value)
+        band = 0.0 if lost else z * scale * math.sqrt(max(norm, 0.0))
+        rows.append((point + 1, float(places[point]), *((None,) * 3 if lost else (value, value - band, value + band))))
+    return spark.createDataFrame(rows, schema)

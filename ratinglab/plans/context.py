@@ -37,7 +37,7 @@ class Analysis:
         self._ratings = ratings
         self._catalogue = catalogue
         if key is None:
-            key = fingerprint("analysis-v3", table_path(data_dir, "ratings"), table_path(data_dir, "catalogue"))
+            key = fingerprint(spark, "analysis-v3", paths=(table_path(data_dir, "ratings"), table_path(data_dir, "catalogue")))
         self.ws = Workspace(spark, key)
         self._models: dict = {}
 

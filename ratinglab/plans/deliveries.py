@@ -34,7 +34,7 @@ class DeliveryStore:
     def __init__(self, spark: SparkSession, source: str):
         self.spark = spark
         self.source = source
-        self.ws = Workspace(spark, fingerprint("deliveries-v2", "source=" + source))
+        self.ws = Workspace(spark, fingerprint(spark, "deliveries-v2", "source=" + source))
 
     def batches(self) -> list[tuple[int, str]]:
         """Committed batches as (number, folder tag)."""
@@ -161,8 +161,8 @@ def merged_tables(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFr
     """(merged catalogue, appended ratings, state tag) after loading new deliveries."""
     store = store_for(spark, data_dir)
     tag = store.state_tag()
-    ws = Workspace(spark, fingerprint("merged-v1", table_path(data_dir, "ratings"),
-                                      table_path(data_dir, "catalogue"), tag))
+    ws = Workspace(spark, fingerprint(spark, "merged-v1", tag, paths=(
+        table_path(data_dir, "ratings"), table_path(data_dir, "catalogue"))))
     catalogue = ws.table("catalogue", lambda: merge_catalogue(read_catalogue(spark, data_dir), store.accepted_items()))
     ratings = read_ratings(spark, data_dir)
     added = ws.table("appended_ratings", lambda: new_delivered_ratings(ratings, store.accepted_ratings()))

@@ -39,7 +39,7 @@ def stream_files(spark: SparkSession, folder: str, glob: str, schema, max_files:
 
 def _workspace(spark: SparkSession, folder: str, glob: str) -> Workspace:
     ensure_checkpoint_dir(spark)
-    return Workspace(spark, fingerprint("streams-v1", f"source={folder}/{glob}"))
+    return Workspace(spark, fingerprint(spark, "streams-v1", f"source={folder}/{glob}"))
 
 
 def _last_committed_batch(spark: SparkSession, checkpoint: str) -> int | None:

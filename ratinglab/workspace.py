@@ -13,11 +13,11 @@ from __future__ import annotations
 
 import hashlib
 import json
-import os
 from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ratinglab.session import workspace_root
 
@@ -31,37 +31,26 @@ def path_exists(spark: SparkSession, path: str) -> bool:
         return False
 
 
-def _local_stat(path: str) -> list:
-    local = path[len("file:"):] if path.startswith("file:") else path
-    if "://" in local or not os.path.exists(local):
+def _listing(spark: SparkSession, path: str) -> list:
+    """Number of files under ``path`` and a digest of their names, sizes and times, on any file system."""
+    try:
+        files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
+        found = files.agg(F.count("*"), F.sum(F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)"))).first()
+        return [path, found[0], str(found[1])]
+    except AnalysisException:
         return [path]
-    if os.path.isfile(local):
-        st = os.stat(local)
-        return [local, st.st_size, int(st.st_mtime)]
-    entries = []
-    for base, _dirs, files in sorted(os.walk(local)):
-        for f in sorted(files):
-            st = os.stat(os.path.join(base, f))
-            entries.append([os.path.join(base, f), st.st_size, int(st.st_mtime)])
-    return entries
-
-
-def fingerprint(*parts) -> str:
-    """A short stable digest of input paths (with file sizes and times when
-    they are local) and parameters."""
-    material = []
-    for p in parts:
-        if isinstance(p, str) and (p.startswith("/") or p.startswith("file:")):
-            material.append(_local_stat(p))
-        else:
-            material.append(repr(p))
-    return hashlib.sha1(json.dumps(material, sort_keys=True, default=str).encode()).hexdigest()[:16]
+
+
+def fingerprint(spark: SparkSession, *parts: str, paths: tuple[str, ...] = ()) -> str:
+    """A short digest of parameters and of the files at ``paths`` as they are now."""
+    material = [*parts, *(_listing(spark, p) for p in paths)]
+    return hashlib.sha1(json.dumps(material).encode()).hexdigest()[:16]
 
 
 class Workspace:
     """A folder of written tables, keyed by the fingerprint of their inputs."""
 
-    _memo: dict[tuple[str, str], DataFrame] = {}
+    _memo: dict[tuple[str, str, str], DataFrame] = {}
 
     def __init__(self, spark: SparkSession, key: str, root: str | None = None):
         self.spark = spark
@@ -92,7 +81,7 @@ class Workspace:
 
         ``partition_by`` writes one folder per value of those (low-cardinality)
         columns, so readers filtering on them skip the other folders."""
-        memo_key = (self.base, name)
+        memo_key = (self.spark.sparkContext.applicationId, self.base, name)
         if memo_key in Workspace._memo:
             return Workspace._memo[memo_key]
         done, free = self._attempt(name)

@@ -7,12 +7,13 @@ from __future__ import annotations
 import math
 import os
 import tempfile
+from fractions import Fraction
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from ratinglab.operators.smoother import loess
+from ratinglab.operators.smoother import local_fit, loess
 from ratinglab.plans import deliveries, models, reports
 from ratinglab.sources.tables import read_ratings
 from ratinglab.streaming import jobs
@@ -45,6 +46,40 @@ def test_loess_matches_brute_force(spark):
         assert abs((r["upper"] - r["fit"]) - (r["fit"] - r["lower"])) < 1e-9
 
 
+def test_loess_far_from_nearly_all_points():
+    """Two values far ahead of the rest, as wrong timestamps give, against exact fractions."""
+    rng = np.random.default_rng(4)
+    x = np.concatenate([1.0e15 + 6.048e11 * np.arange(40), [9.0e17, 1.1e18]])
+    y = np.concatenate([3.5 + rng.normal(0, 0.1, 40), [4.0, 2.0]])
+    for at in np.linspace(x[0], x[-1], 9):
+        near = sorted(range(42), key=lambda i: abs(x[i] - at))[:31]
+        t = [Fraction(float(x[i])) - Fraction(float(at)) for i in near]
+        reach = max(map(abs, t))
+        w = [(1 - (abs(v) / reach) ** 3) ** 3 for v in t]
+        s = [sum(a * (v / reach) ** k for a, v in zip(w, t)) for k in range(5)]
+        r = [sum(a * Fraction(float(y[i])) * (v / reach) ** k for a, v, i in zip(w, t, near)) for k in range(3)]
+
+        def det(m):
+            return (m[0][0] * (m[1][1] * m[2][2] - m[1][2] * m[2][1]) - m[0][1] * (m[1][0] * m[2][2] - m[1][2] * m[2][0])
+                    + m[0][2] * (m[1][0] * m[2][1] - m[1][1] * m[2][0]))
+
+        normal = [[s[i + j] for j in range(3)] for i in range(3)]
+        exact = det([[r[i], *normal[i][1:]] for i in range(3)]) / det(normal)
+        value, norm, _ = local_fit(x, y, 31, at)
+        assert value == pytest.approx(float(exact), rel=1e-9) and norm > 0
+
+
+def test_stored_results_follow_rows_added_by_relative_path(spark, small_dir, tmp_path):
+    folder = os.path.relpath(tmp_path)
+    for table in ("ratings", "catalogue"):
+        spark.read.parquet(f"{small_dir}/{table}.parquet").write.parquet(f"{folder}/{table}.parquet")
+    before = reports.global_mean(spark, folder).collect()
+    spark.read.parquet(f"{small_dir}/ratings.parquet").limit(500).withColumn("user_id", F.lit(-1).cast("long")).write.mode(
+        "append").parquet(f"{folder}/ratings.parquet")
+    after = reports.global_mean(spark, folder).collect()
+    assert sum(r["n"] for r in after) > sum(r["n"] for r in before)
+
+
 def test_smooth_trend_has_eighty_points(spark, small_dir):
     rows = reports.smooth_trend(spark, small_dir).collect()
     assert sorted(r["point"] for r in rows) == list(range(1, 81))

@@ -77,11 +77,6 @@ def model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     return comparison(_ladder(an, "inner"), _ladder(an, "outer"))
 
 
-# Shares of all ratings rows above which the full analysis warns before fitting.
-DEFAULT_MAX_SHARE = {"null_rating": 0.01, "off_scale": 0.01, "bad_ts": 0.01, "orphan_item": 0.05,
-                     "repeated_row": 0.05}
-
-
 def run_full_analysis(spark: SparkSession, data_dir: str, max_share: dict[str, float] | None = None,
                       fail_on_defects: bool = False) -> DataFrame:
     """From the stored tables to the side-by-side RMSE table of the eight models.
@@ -92,7 +87,7 @@ def run_full_analysis(spark: SparkSession, data_dir: str, max_share: dict[str, f
     reused on a rerun, so a run stopped part-way resumes where it stopped.
     """
     an = Analysis(spark, data_dir)
-    quality.validate(an.ratings(), an.catalogue(), DEFAULT_MAX_SHARE if max_share is None else max_share,
+    quality.validate(an.ratings(), an.catalogue(), quality.DEFAULT_MAX_SHARE if max_share is None else max_share,
                      fail=fail_on_defects)
     an.outer()
     an.inner()

@@ -142,9 +142,10 @@ def approx_top_items(spark: SparkSession, data_dir: str, k: int = 20) -> DataFra
 # Data checks ------------------------------------------------------------------
 def validate_ratings(spark: SparkSession, data_dir: str, max_share: dict[str, float] | None = None,
                      fail: bool = False) -> DataFrame:
-    """Defects of the ratings table by kind; warns (or fails) over ``max_share`` (1% of a kind by default)."""
+    """Defects of the ratings table by kind; warns (or fails) over ``max_share`` (by default the shares that the full analysis uses)."""
     an = Analysis(spark, data_dir)
-    return quality.validate(an.ratings(), an.catalogue(), DEFAULT_MAX_SHARE if max_share is None else max_share, fail)
+    return quality.validate(
+        an.ratings(), an.catalogue(), quality.DEFAULT_MAX_SHARE if max_share is None else max_share, fail)
 
 
 def quarantine_invalid_ratings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -129,6 +129,25 @@ def popularity_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiles.box_stats(year_item_counts_of(Analysis(spark, data_dir)), "release_year")
 
 
+def user_activity_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Box-plot statistics of inner training ratings per user, in one row.
+
+    Users are counted per number of ratings first, so everything after that
+    runs on one row for each number that occurs.
+    """
+    per_user = Analysis(spark, data_dir).inner_train().groupBy("user_id").agg(F.count("*").alias("n"))
+    sizes = per_user.groupBy("n").agg(F.count("*").alias("users"))
+    q1, median, q3 = sizes.agg(F.percentile("n", [0.25, 0.5, 0.75], F.col("users"))).first()[0] or (None, None, None)
+    reach = 1.5 * (q3 - q1) if q1 is not None else None
+    inside = F.col("n").between(q1 - reach, q3 + reach) if q1 is not None else F.lit(True)
+    return sizes.agg(
+        F.coalesce(F.sum("users"), F.lit(0)).alias("users"), F.lit(q1).cast("double").alias("q1"),
+        F.lit(median).cast("double").alias("median"), F.lit(q3).cast("double").alias("q3"),
+        F.min(F.when(inside, F.col("n"))).alias("lower_whisker"), F.max(F.when(inside, F.col("n"))).alias("upper_whisker"),
+        F.coalesce(F.sum(F.when(~inside, F.col("users"))), F.lit(0)).alias("outlier_users"),
+        F.sort_array(F.collect_list(F.when(~inside, F.col("n")))).alias("outliers"))
+
+
 def approx_popularity_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per release year, approximate quartiles of inner training ratings per item."""
     return profiles.approx_quartiles(year_item_counts_of(Analysis(spark, data_dir)), "release_year")
@@ -300,6 +319,17 @@ FROM f JOIN c ON f.release_year IS NOT DISTINCT FROM c.release_year
 GROUP BY f.release_year
 """
 
+USER_ACTIVITY_BOX_STATS_SQL = f"""
+WITH c AS (SELECT user_id, count(*) AS n FROM ({INNER_TRAIN_ROWS_SQL}) t GROUP BY user_id),
+q AS (SELECT quantile_cont(n, 0.25) AS q1, quantile_cont(n, 0.5) AS median, quantile_cont(n, 0.75) AS q3 FROM c),
+f AS (SELECT *, q1 - 1.5 * (q3 - q1) AS lo, q3 + 1.5 * (q3 - q1) AS hi FROM q)
+SELECT count(*) AS users, any_value(q1) AS q1, any_value(median) AS median, any_value(q3) AS q3,
+       min(n) FILTER (WHERE n >= lo) AS lower_whisker, max(n) FILTER (WHERE n <= hi) AS upper_whisker,
+       count(*) FILTER (WHERE n < lo OR n > hi) AS outlier_users,
+       coalesce(list_sort(list(DISTINCT n) FILTER (WHERE n < lo OR n > hi)), []) AS outliers
+FROM c, f
+"""
+
 DISTINCT_COUNTS_SQL = " UNION ALL ".join(
     f"SELECT '{c}' AS column_name, count(DISTINCT {c}) + max(CASE WHEN {c} IS NULL THEN 1 ELSE 0 END) AS distinct "
     f"FROM ({OUTER_TRAIN_SQL}) t" for c in PROFILE_COLUMNS)

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import os
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Hashable, Iterator
+from typing import TypeVar
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +14,8 @@ from pyspark.sql.types import StructType
 
 from ratinglab.session import ensure_checkpoint_dir
 
+T = TypeVar("T")
+
 #: Rows that a task turns into Python values at a time.
 BATCH = 1024
 
@@ -39,6 +42,21 @@ def tokenizer_file(path: str | None, default: str) -> str:
     return path or os.path.join(os.environ["TOKENIZER_DIR"], default)
 
 
+_held: dict = {}
+
+
+def held(key: Hashable, make: Callable[[], T]) -> T:
+    """``make()``, kept by the worker for the tasks that follow.
+
+    A worker serves one job after another, so what an earlier operator had it
+    remember goes when the next one comes.
+    """
+    if key not in _held:
+        _held.clear()
+        _held[key] = make()
+    return _held[key]
+
+
 def map_batches(df: DataFrame, schema: str, rows: Callable[[dict[str, list]], dict[str, list]]) -> DataFrame:
     """Run ``rows`` over the table, ``BATCH`` rows at a time: columns as lists in, columns as lists out.
 

@@ -11,7 +11,6 @@ encoding the whole text.
 
 from __future__ import annotations
 
-import functools
 from typing import NamedTuple
 
 import numpy as np
@@ -19,8 +18,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from ratinglab.llm.common import map_batches, read_table, tokenizer_file
-from ratinglab.llm.tokens import encodings, pieces
+from ratinglab.llm.common import held, map_batches, read_table, tokenizer_file
+from ratinglab.llm.tokens import Encodings, pieces
 
 TOKENIZER = "byte_bpe_50k.json"
 #: Characters that the rolling hash sees, and the mean length of a chunk.
@@ -29,12 +28,8 @@ SEEN, MEAN = 8, 512
 REMEMBERED = 30_000
 
 
-class Encoded(NamedTuple):
-    """A stretch of text that encodes by itself."""
-
-    n: int
-    ids: bytes  # decimal ids, a comma after each
-    text: bytes  # what the ids decode to
+#: A stretch of text that encodes by itself: number of ids, decimal ids with a comma after each, what they decode to.
+Encoded = tuple[int, bytes, bytes]
 
 
 class Chunk(NamedTuple):
@@ -44,12 +39,15 @@ class Chunk(NamedTuple):
 
 
 def _encoded(tokenizer: Tokenizer, ids: list[int]) -> Encoded:
-    return Encoded(len(ids), b"".join(b"%d," % i for i in ids),
-                   tokenizer.decode(ids, skip_special_tokens=False).encode())
+    return (len(ids), b"".join([b"%d," % i for i in ids]),
+            tokenizer.decode(ids, skip_special_tokens=False).encode())
 
 
 def _sum(parts: list[Encoded]) -> Encoded:
-    return Encoded(sum(p.n for p in parts), b"".join([p.ids for p in parts]), b"".join([p.text for p in parts]))
+    if not parts:
+        return 0, b"", b""
+    n, ids, text = zip(*parts)
+    return sum(n), b"".join(ids), b"".join(text)
 
 
 def chunks(text: str) -> list[str]:
@@ -69,7 +67,7 @@ class ChunkEncoder:
     """Encodes texts chunk by chunk; remembers chunks and the pieces they are made of."""
 
     def __init__(self, path: str):
-        self.pieces = encodings(path, _encoded)
+        self.pieces = Encodings(path, _encoded, _sum)
         self.known: dict[str, Chunk] = {}
 
     def chunk(self, text: str) -> Chunk:
@@ -97,9 +95,8 @@ class ChunkEncoder:
         return _sum(out)
 
 
-@functools.lru_cache(maxsize=2)
 def _encoder(path: str) -> ChunkEncoder:
-    return ChunkEncoder(path)
+    return held(("chunks", path), lambda: ChunkEncoder(path))
 
 
 def encode(docs: DataFrame, tokenizer: str | None = None) -> DataFrame:
@@ -110,8 +107,8 @@ def encode(docs: DataFrame, tokenizer: str | None = None) -> DataFrame:
     def rows(batch: dict[str, list]) -> dict[str, list]:
         encoder = _encoder(tokenizer_file(tokenizer, TOKENIZER))
         found = [encoder.encode(t or "") for t in batch["text"]]
-        return {"doc_id": batch["doc_id"], "n_tokens": [f.n for f in found],
-                "ids": [f.ids[:-1] for f in found], "decoded": [f.text for f in found]}
+        return {"doc_id": batch["doc_id"], "n_tokens": [n for n, _, _ in found],
+                "ids": [ids[:-1] for _, ids, _ in found], "decoded": [text for _, _, text in found]}
 
     return map_batches(docs.select("doc_id", "text"), "doc_id bigint, n_tokens bigint, ids string, decoded string", rows)
 

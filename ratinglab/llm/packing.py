@@ -19,8 +19,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratinglab.llm.common import map_batches, read_table, stored, tokenizer_file
-from ratinglab.llm.tokens import encodings, words
+from ratinglab.llm.common import held, map_batches, read_table, stored, tokenizer_file
+from ratinglab.llm.tokens import Encodings, words
 
 SEQUENCE = 2048
 #: The id that ends every document.
@@ -76,7 +76,8 @@ def hilbert_key(points: np.ndarray) -> np.ndarray:
 def tokenise(docs: DataFrame, tokenizer: str | None = None) -> DataFrame:
     """(doc_id, ids, curve) for each row of (doc_id, text): ids as little-endian 32-bit numbers."""
     def rows(batch: dict[str, list]) -> dict[str, list]:
-        known = encodings(tokenizer_file(tokenizer, TOKENIZER), _as_bytes)
+        path = tokenizer_file(tokenizer, TOKENIZER)
+        known = held(("ids", path), lambda: Encodings(path, _as_bytes, b"".join))
         end = _as_bytes(None, [END])
         ids = [b"".join([*map(known.__getitem__, words(t or "")), end]) for t in batch["text"]]
         points = np.array([position(np.frombuffer(i, "<u4")) for i in ids]).reshape(-1, DIMENSIONS)

@@ -14,17 +14,20 @@ from __future__ import annotations
 import re
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratinglab.llm import tagger
-from ratinglab.llm.common import map_batches, read_table
+from ratinglab.llm.common import BATCH, map_batches, read_table
 
 KINDS = ("email", "ip", "card", "phone")
 #: Texts and windows learned from at most.
 SAMPLE, WINDOWS = 1500, 1800
 #: Characters of a window, and how far a stretch reaches beyond its first and last sign.
 WIDTH, REACH = 48, 24
+#: Characters tagged together.
+TOGETHER = 50_000
 #: Characters that a found span has at least.
 SHORTEST = 7
 
@@ -134,7 +137,7 @@ def _tagged(model: tagger.Tagger, parts: list[str]) -> list[np.ndarray]:
     order = sorted(range(len(parts)), key=lambda i: len(parts[i]))
     while order:
         group, longest = [], 0
-        while order and (not group or (len(group) + 1) * len(parts[order[0]]) <= 200_000):
+        while order and (not group or (len(group) + 1) * len(parts[order[0]]) <= TOGETHER):
             group.append(order.pop(0))
             longest = max(len(parts[group[-1]]), 1)
         step = WIDTH // 2
@@ -213,12 +216,16 @@ def mask_personal_data(docs: DataFrame) -> DataFrame:
     """``docs`` with personal data in ``text`` replaced by its kind, and ``n_chars`` brought up to date."""
     model = fit(docs)
 
-    @F.pandas_udf("string")
-    def mask(texts):
-        given = [t or "" for t in texts]
+    def masks(given: list[str]) -> list[str]:
         base = [pattern_spans(t) for t in given]
         found = [sorted(b + m, key=lambda s: s[1]) for b, m in zip(base, tagged_spans(model, given, base))]
-        return texts.where(texts.isna(), [masked(t, s) for t, s in zip(given, found)])
+        return [masked(t, s) for t, s in zip(given, found)]
+
+    @F.pandas_udf("string")
+    def mask(texts: pd.Series) -> pd.Series:
+        given = [t or "" for t in texts]
+        done = [t for at in range(0, len(given), BATCH) for t in masks(given[at:at + BATCH])]
+        return texts.where(texts.isna(), done)
 
     out = docs.withColumn("text", mask("text"))
     if "n_chars" in docs.columns:

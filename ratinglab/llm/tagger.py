@@ -30,7 +30,7 @@ class Tagger(NamedTuple):
 
     def emissions(self, chars: np.ndarray) -> np.ndarray:
         """Score of each tag at each place of the windows (windows x length)."""
-        return _outputs(self, chars)[0]
+        return _outputs(self, chars, learning=False)[0]
 
 
 def _new(tags: int, seed: int) -> Tagger:
@@ -45,8 +45,8 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(0.5 * x)
 
 
-def _run(into: np.ndarray, state: np.ndarray, chars: np.ndarray) -> tuple[np.ndarray, list]:
-    """States of one direction (length x windows x hidden), and what the way back needs."""
+def _run(into: np.ndarray, state: np.ndarray, chars: np.ndarray, learning: bool) -> tuple[np.ndarray, list]:
+    """States of one direction (length x windows x hidden), and what the way back needs when learning."""
     h = c = np.zeros((len(chars), HIDDEN), into.dtype)
     states, kept = [], []
     for t in range(chars.shape[1]):
@@ -55,15 +55,16 @@ def _run(into: np.ndarray, state: np.ndarray, chars: np.ndarray) -> tuple[np.nda
         i, f, o = gates[:, :HIDDEN], gates[:, HIDDEN:2 * HIDDEN], gates[:, 2 * HIDDEN:]
         new = f * c + i * g
         squashed = np.tanh(new)
-        kept.append((h, c, i, f, o, g, squashed))
+        if learning:
+            kept.append((h, c, i, f, o, g, squashed))
         h, c = o * squashed, new
         states.append(h)
     return np.array(states), kept
 
 
-def _outputs(model: Tagger, chars: np.ndarray) -> tuple[np.ndarray, np.ndarray, list]:
-    ahead, kept = _run(model.into[0], model.state[0], chars)
-    back, kept_back = _run(model.into[1], model.state[1], chars[:, ::-1])
+def _outputs(model: Tagger, chars: np.ndarray, learning: bool = True) -> tuple[np.ndarray, np.ndarray, list]:
+    ahead, kept = _run(model.into[0], model.state[0], chars, learning)
+    back, kept_back = _run(model.into[1], model.state[1], chars[:, ::-1], learning)
     states = np.concatenate([ahead, back[::-1], np.ones((*ahead.shape[:2], 1), ahead.dtype)], axis=2)
     return (states @ model.out).transpose(1, 0, 2), states, [kept, kept_back]
 

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import functools
 import re
 from collections.abc import Callable
 
@@ -10,6 +9,8 @@ from tokenizers import Tokenizer
 
 #: Pieces whose encoding a worker remembers.
 REMEMBERED = 1_000_000
+#: Marks that the tokenizers split from a letter or digit before them, wherever nothing follows.
+MARKS = frozenset(".,;:!?")
 
 # White space as the tokenizers see it: Python's also has the four separators x1c to x1f.
 _SPACE, _OTHER = r"[^\S\x1c-\x1f]", r"[\S\x1c-\x1f]"
@@ -29,28 +30,28 @@ def pieces(text: str) -> list[str]:
 
 
 class Encodings(dict):
-    """Piece to ``value(tokenizer, ids)``; of ``REMEMBERED`` pieces, those not used for long are forgotten first."""
+    """Piece to ``value(tokenizer, ids)``; of ``REMEMBERED`` pieces, those not used for long are forgotten first.
 
-    def __init__(self, path: str, value: Callable[[Tokenizer, list[int]], object]):
+    A mark that ends a word is a token of its own, so the word is looked up
+    without it and ``join`` puts the values of the two together.
+    """
+
+    def __init__(self, path: str, value: Callable[[Tokenizer, list[int]], object], join: Callable[[list], object]):
         super().__init__()
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self.value = value
+        self.value, self.join = value, join
         self.older: dict[str, object] = {}
 
     def __missing__(self, piece: str) -> object:
         found = self.older.get(piece)
-        if found is None:
+        if found is None and piece[-1:] in MARKS and piece[-2:-1].isalnum():
+            found = self.join([self[piece[:-1]], self[piece[-1]]])
+        elif found is None:
             found = self.value(self.tokenizer, self.tokenizer.encode(piece, add_special_tokens=False).ids)
         if len(self) >= REMEMBERED // 2:
             self.older = dict(self)
             self.clear()
         self[piece] = found
         return found
-
-
-@functools.lru_cache(maxsize=2)
-def encodings(path: str, value: Callable[[Tokenizer, list[int]], object]) -> Encodings:
-    """One set of encodings for all tasks that a worker runs."""
-    return Encodings(path, value)

@@ -13,7 +13,6 @@ into a score between 0 and 1.
 
 from __future__ import annotations
 
-import functools
 import hashlib
 import heapq
 import re
@@ -27,7 +26,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratinglab.llm.common import read_table
+from ratinglab.llm.common import held, read_table
 
 #: Labelled texts learned from at most, chosen by a hash of their id.
 SAMPLE = 6_000
@@ -182,19 +181,13 @@ def train(texts: list[str | None], labels: list[int]) -> Model:
     return model._replace(curve=_logistic(features, np.array([labels[i] for i in rest], float)))
 
 
-@functools.lru_cache(maxsize=1)
-def _known(_: bytes) -> dict[str, float]:
-    """Word scores that a worker remembers for one model."""
-    return {}
-
-
 def toxicity(text: Column, model: Model) -> Column:
     """Score of each text, 0 to 1, by ``model``. A null text scores as an empty one."""
     name = hashlib.sha256(model.weights.tobytes()).digest()
 
     @F.pandas_udf("double")
     def score(texts: pd.Series) -> pd.Series:
-        known = _known(name)
+        known: dict[str, float] = held(name, dict)
         scores = []
         for text in texts:
             words = text_words(text)

@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-import functools
-
 import numpy as np
 import xxhash
 
+from ratinglab.llm.common import held
+
 #: Words whose hashes a worker remembers.
 REMEMBERED = 400_000
 _MIX = np.uint64(0x9E3779B97F4A7C15)
@@ -47,7 +47,6 @@ def _join(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return mixed ^ (mixed >> _SHIFT)
 
 
-@functools.cache
 def known_words() -> WordHashes:
     """One set of word hashes for all tasks that a worker runs."""
-    return WordHashes()
+    return held("words", WordHashes)

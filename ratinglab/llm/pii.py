@@ -12,9 +12,10 @@ added to them.
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -216,18 +217,22 @@ def mask_personal_data(docs: DataFrame) -> DataFrame:
     """``docs`` with personal data in ``text`` replaced by its kind, and ``n_chars`` brought up to date."""
     model = fit(docs)
 
-    def masks(given: list[str]) -> list[str]:
+    place = docs.columns.index("text")
+
+    def masks(texts: list[str | None]) -> list[str | None]:
+        given = [t or "" for t in texts]
         base = [pattern_spans(t) for t in given]
         found = [sorted(b + m, key=lambda s: s[1]) for b, m in zip(base, tagged_spans(model, given, base))]
-        return [masked(t, s) for t, s in zip(given, found)]
+        return [t and masked(t, s) for t, s in zip(texts, found)]
 
-    @F.pandas_udf("string")
-    def mask(texts: pd.Series) -> pd.Series:
-        given = [t or "" for t in texts]
-        done = [t for at in range(0, len(given), BATCH) for t in masks(given[at:at + BATCH])]
-        return texts.where(texts.isna(), done)
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, len(batch), BATCH):
+                part = batch.slice(start, BATCH)
+                yield part.set_column(place, part.schema.field(place), pa.array(
+                    masks(part.column(place).to_pylist()), part.schema.field(place).type))
 
-    out = docs.withColumn("text", mask("text"))
+    out = docs.mapInArrow(run, docs.schema)
     if "n_chars" in docs.columns:
         length = F.when(F.col("text").isNull(), F.col("n_chars")).otherwise(F.length("text"))
         out = out.withColumn("n_chars", length.cast(docs.schema["n_chars"].dataType))

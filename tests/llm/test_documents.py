@@ -70,9 +70,9 @@ def test_chunked_encoding_equals_the_tokenizer(docs, none, monkeypatch):
     for _ in range(150):
         text = "".join(rng.choice(parts) for _ in range(rng.randrange(200)))
         ids = tokenizer.encode(text, add_special_tokens=False).ids
-        found = encoder.encode(text)
-        assert found.ids == b"".join(b"%d," % i for i in ids)
-        assert found.text.decode() == tokenizer.decode(ids, skip_special_tokens=False)
+        n, listed, decoded = encoder.encode(text)
+        assert n == len(ids) and listed == b"".join(b"%d," % i for i in ids)
+        assert decoded.decode() == tokenizer.decode(ids, skip_special_tokens=False)
     for row in encoding.encode(docs).join(docs, "doc_id").where("doc_id <> 3").collect():
         assert row.decoded == (row.text or "") and row.n_tokens == len([i for i in row.ids.split(",") if i])
     assert encoding.encode(none).count() == 0

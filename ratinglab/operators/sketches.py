@@ -1,44 +1,19 @@
-"""Heavy hitters in one pass with bounded memory.
-
-Each task keeps a Misra-Gries summary of at most ``capacity`` counters over
-its Arrow batches (counted with pandas, then trimmed by the (capacity+1)-th
-largest count). Summaries are mergeable: summing them per item in a
-partial-then-final aggregate keeps every count an underestimate by at most
-``rows / (capacity + 1)``.
-"""
+"""Heavy hitters in one pass with bounded memory."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-
-def _trim(counts: pd.Series, capacity: int) -> pd.Series:
-    if len(counts) <= capacity:
-        return counts
-    cut = counts.nlargest(capacity + 1).iloc[-1]
-    kept = counts - cut
-    return kept[kept > 0]
-
-
-def misra_gries(df: DataFrame, key: str, capacity: int = 2000) -> DataFrame:
-    """(key, estimate) summary of ``df`` in one scan, before the final merge."""
-    def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        summary = pd.Series(dtype="int64")
-        for b in batches:
-            counts = b[key].value_counts(dropna=True)
-            summary = _trim(summary.add(counts, fill_value=0).astype("int64"), capacity)
-        yield pd.DataFrame({key: summary.index.astype("int64"), "n": summary.values.astype("int64")})
-
-    return df.select(key).mapInPandas(summarise, schema=f"{key} long, n long").groupBy(key).agg(F.sum("n").alias("n"))
+#: Values whose counts a sketch keeps. Estimates are off by less than 1 in 2000 of all rows.
+TRACKED = 10_000
 
 
-def top_items(df: DataFrame, key: str = "item_id", k: int = 20, capacity: int = 2000) -> DataFrame:
-    """The ``k`` largest estimated counts, rank 1 the largest, ties by lower key."""
-    merged = misra_gries(df, key, capacity)
-    top = merged.orderBy(F.col("n").desc(), F.col(key).asc()).limit(k)
-    return top.select(F.row_number().over(Window.orderBy(F.col("n").desc(), F.col(key).asc())).cast("int").alias("rank"),
-                      key, F.col("n").cast("long"))
+def top_items(df: DataFrame, key: str = "item_id", k: int = 20, tracked: int = TRACKED) -> DataFrame:
+    """The ``k`` largest estimated counts, rank 1 the largest, ties by lower key; rows without a key don't count."""
+    counted = (df.where(F.col(key).isNotNull())
+               .agg(F.expr(f"approx_top_k(`{key}`, {tracked}, {tracked})").alias("top"))
+               .select(F.inline("top")).select(F.col("item").alias(key), F.col("count").alias("n")))
+    order = [F.col("n").desc(), F.col(key).asc()]
+    return counted.orderBy(*order).limit(k).select(
+        F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"), key, F.col("n").cast("long"))

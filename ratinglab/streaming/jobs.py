@@ -24,17 +24,18 @@ HISTOGRAM = "rating double, quantity bigint, valid boolean"
 WEEKLY = "week timestamp, n bigint, rating double"
 ITEM_STATS = "item_id bigint, n bigint, total double, mean double, last_ts bigint"
 
+#: Keeps the first batch over a full folder, and what is redone after a failure, bounded.
+FILES_PER_BATCH = 1000
+
 STATE_STORE_CONF = "spark.sql.streaming.stateStore.providerClass"
 # Keeps large state on executor disk, checkpointed to the shared folder.
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
-def stream_files(spark: SparkSession, folder: str, glob: str, schema, max_files: int | None = None) -> DataFrame:
-    """Files of ``folder`` matching ``glob`` read as a stream, with a declared schema."""
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", glob)
-    if max_files:
-        reader = reader.option("maxFilesPerTrigger", str(max_files))
-    return reader.parquet(folder)
+def stream_files(spark: SparkSession, folder: str, glob: str, schema, max_files: int = FILES_PER_BATCH) -> DataFrame:
+    """Files of ``folder`` matching ``glob`` read as a stream, at most ``max_files`` in a batch."""
+    return (spark.readStream.schema(schema).option("pathGlobFilter", glob)
+            .option("maxFilesPerTrigger", max_files).parquet(folder))
 
 
 def _workspace(spark: SparkSession, folder: str, glob: str) -> Workspace:

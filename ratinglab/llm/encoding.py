@@ -67,7 +67,7 @@ class ChunkEncoder:
     """Encodes texts chunk by chunk; remembers chunks and the pieces they are made of."""
 
     def __init__(self, path: str):
-        self.pieces = Encodings(path, _encoded, _sum)
+        self.pieces = Encodings(path, _encoded, _sum, lambda piece: piece.replace(" ", "Ġ"))
         self.known: dict[str, Chunk] = {}
 
     def chunk(self, text: str) -> Chunk:

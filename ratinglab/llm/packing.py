@@ -77,7 +77,7 @@ def tokenise(docs: DataFrame, tokenizer: str | None = None) -> DataFrame:
     """(doc_id, ids, curve) for each row of (doc_id, text): ids as little-endian 32-bit numbers."""
     def rows(batch: dict[str, list]) -> dict[str, list]:
         path = tokenizer_file(tokenizer, TOKENIZER)
-        known = held(("ids", path), lambda: Encodings(path, _as_bytes, b"".join))
+        known = held(("ids", path), lambda: Encodings(path, _as_bytes, b"".join, str.lower))
         end = _as_bytes(None, [END])
         ids = [b"".join([*map(known.__getitem__, words(t or "")), end]) for t in batch["text"]]
         points = np.array([position(np.frombuffer(i, "<u4")) for i in ids]).reshape(-1, DIMENSIONS)

@@ -33,23 +33,31 @@ class Encodings(dict):
     """Piece to ``value(tokenizer, ids)``; of ``REMEMBERED`` pieces, those not used for long are forgotten first.
 
     A mark that ends a word is a token of its own, so the word is looked up
-    without it and ``join`` puts the values of the two together.
+    without it and ``join`` puts the values of the two together. A word of
+    ASCII letters goes straight to the tokenizer's model, as ``prepared``.
     """
 
-    def __init__(self, path: str, value: Callable[[Tokenizer, list[int]], object], join: Callable[[list], object]):
+    def __init__(self, path: str, value: Callable[[Tokenizer, list[int]], object], join: Callable[[list], object],
+                 prepared: Callable[[str], str]):
         super().__init__()
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self.value, self.join = value, join
+        self.model = self.tokenizer.model
+        self.value, self.join, self.prepared = value, join, prepared
         self.older: dict[str, object] = {}
 
+    def ids(self, piece: str) -> list[int]:
+        if piece.isascii() and piece.removeprefix(" ").isalpha():
+            return [token.id for token in self.model.tokenize(self.prepared(piece))]
+        return self.tokenizer.encode(piece, add_special_tokens=False).ids
+
     def __missing__(self, piece: str) -> object:
         found = self.older.get(piece)
         if found is None and piece[-1:] in MARKS and piece[-2:-1].isalnum():
             found = self.join([self[piece[:-1]], self[piece[-1]]])
         elif found is None:
-            found = self.value(self.tokenizer, self.tokenizer.encode(piece, add_special_tokens=False).ids)
+            found = self.value(self.tokenizer, self.ids(piece))
         if len(self) >= REMEMBERED // 2:
             self.older = dict(self)
             self.clear()

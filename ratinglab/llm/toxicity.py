@@ -80,6 +80,11 @@ class Model(NamedTuple):
     offset: float
     curve: np.ndarray  # of the text's features
 
+    @property
+    def tells_apart(self) -> bool:
+        """Whether there were texts of both labels to learn from; otherwise the scores say nothing of a text."""
+        return bool(self.weights.any())
+
     def score_words(self, words: list[str]) -> np.ndarray:
         """Decision value of each word; positive for words that mark toxic texts."""
         if not words:
@@ -218,13 +223,18 @@ def fit(docs: DataFrame, labels: DataFrame) -> Model:
 
 
 def drop_toxic(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """``docs`` without the documents that score 0.5 or more, learned from ``labels`` (doc_id, toxic)."""
-    return docs.where(toxicity(F.col("text"), fit(docs, labels)) < 0.5)
+    """``docs`` without the documents that score 0.5 or more, learned from ``labels`` (doc_id, toxic).
+
+    Labels that do not show both kinds of text give no ground to drop any: all documents stay.
+    """
+    model = fit(docs, labels)
+    return docs.where(toxicity(F.col("text"), model) < 0.5) if model.tells_apart else docs
 
 
 def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Toxicity score of every document, learned from the labels that are not held out."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    score = toxicity(F.col("text"), fit(docs, read_table(spark, data_dir, "labels")))
+    model = fit(docs, read_table(spark, data_dir, "labels"))
+    score = toxicity(F.col("text"), model)
     return docs.select("doc_id", is_held_out(F.col("doc_id")).alias("held_out"), score.alias("score")).withColumn(
-        "predicted", (F.col("score") >= 0.5).cast("int"))
+        "predicted", ((F.col("score") >= 0.5) & F.lit(model.tells_apart)).cast("int"))

@@ -168,6 +168,13 @@ def test_toxicity_learns_words_and_their_variants(spark, none):
     assert toxicity.drop_toxic(none, labels.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("known", [[], [(1, None)], [(70, 1)], [(i, 1) for i in range(9)], [(i, 0) for i in range(9)]])
+def test_labels_without_both_kinds_drop_nothing(spark, known):
+    docs = spark.createDataFrame([(i, f"some plain words {i}") for i in range(9)], "doc_id bigint, text string")
+    labels = spark.createDataFrame(known, "doc_id bigint, toxic int")
+    assert toxicity.drop_toxic(docs, labels).count() == 9
+
+
 def test_near_duplicates_equal_all_pairs(spark, docs, none):
     rng = random.Random(1)
     prints = [rng.getrandbits(64) for _ in range(60)]

@@ -98,7 +98,7 @@ def close_links(prints: DataFrame) -> DataFrame:
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """One row per row of ``docs``: id, ``fp`` (bigint), ``component_id`` and ``component`` (bigint).
+    """One row per row of ``docs``: id, ``digest`` of the text, ``fp``, ``component_id`` and ``component`` (all bigint).
 
     ``component_id`` is the smallest id that links of at most three bits reach,
     the document's own included; ``component`` is one fingerprint of the
@@ -107,8 +107,10 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     component, or null. An empty table gives an empty result.
     """
     prints = stored(map_batches(
-        docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("binary").alias("text")), "id bigint, fp bigint",
-        lambda rows: {"id": rows["id"], "fp": [fingerprint(t) for t in rows["text"]]}), "fingerprints")
+        docs.select(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("digest"),
+                    F.col(text_col).cast("binary").alias("text")), "id bigint, digest bigint, fp bigint",
+        lambda rows: {"id": rows["id"], "digest": rows["digest"], "fp": [fingerprint(t) for t in rows["text"]]}),
+        "fingerprints")
     firsts = stored(prints.groupBy("fp").agg(F.min("id").alias("first")), "distinct-fingerprints")
     candidates = firsts.select("fp")
     for blanked in BLANKED:
@@ -117,21 +119,22 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     rooted = firsts.join(roots, "fp", "left").select("fp", "first", F.coalesce("root", "fp").alias("component"))
     named = rooted.join(rooted.groupBy("component").agg(F.min("first").alias("component_id")), "component")
     return (prints.join(named.select("fp", "component", "component_id"), "fp")
-            .select(F.col("id").alias(id_col), "fp", "component_id", "component"))
+            .select(F.col("id").alias(id_col), "digest", "fp", "component_id", "component"))
 
 
 def drop_near_duplicates(docs: DataFrame) -> DataFrame:
     """``docs`` with one document of each group of near duplicates: the one with the smallest id.
 
-    Where that id is on several rows of the group, one of them stays.
+    Where that id is on several rows of the group, one of them stays. Rows of
+    other groups with the same id, or without one, are told apart by their text.
     """
-    groups = near_duplicates(docs).where("doc_id <=> component_id").select(
-        F.col("doc_id").alias("kept_id"), F.col("component").alias("kept_component"))
+    kept = (near_duplicates(docs).where("doc_id <=> component_id")
+            .groupBy("component").agg(F.min(F.struct("doc_id", "digest")).alias("kept"))
+            .select(F.col("kept.doc_id").alias("kept_id"), F.col("kept.digest").alias("kept_digest")))
     row = F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row")
-    rows = docs.select(row, F.col("doc_id").alias("kept_id"))
-    return (rows.join(groups.distinct(), rows.kept_id.eqNullSafe(groups.kept_id))
-            .select("row", groups.kept_id, "kept_component")
-            .dropDuplicates(["kept_id", "kept_component"]).select("row.*"))
+    rows = docs.select(row, F.col("doc_id").alias("id"), F.xxhash64("text").alias("digest"))
+    return (rows.join(kept, rows.id.eqNullSafe(kept.kept_id) & (rows.digest == kept.kept_digest))
+            .dropDuplicates(["id", "digest"]).select("row.*"))
 
 
 def document_components(spark: SparkSession, data_dir: str) -> DataFrame:

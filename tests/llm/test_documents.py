@@ -205,6 +205,16 @@ def test_near_duplicates_equal_all_pairs(spark, docs, none):
     assert simhash.drop_near_duplicates(none).count() == 0
 
 
+def test_texts_with_missing_or_repeated_ids_survive_once(spark):
+    rng = random.Random(6)
+    texts = [" ".join(str(rng.getrandbits(30)) for _ in range(40)) for _ in range(24)]
+    rows = [(None if i < 12 else i % 3, t) for i, t in enumerate(texts)]
+    copies = [(None, texts[0]), (7, texts[1]), (0, texts[12]), (9, texts[13])]
+    left = simhash.drop_near_duplicates(spark.createDataFrame([*rows, *copies], "doc_id bigint, text string")).collect()
+    assert sorted(r.text for r in left) == sorted(texts)
+    assert {r.text: r.doc_id for r in left} == {t: i for i, t in rows} | {texts[1]: 7}
+
+
 def test_repeats_equal_all_windows(docs, none):
     size = repeats.WINDOW
     rows = sorted(docs.where("doc_id IS NOT NULL").collect(), key=lambda r: r.doc_id)

@@ -2,9 +2,9 @@
 
 Patterns find e-mail addresses, IP addresses, card and phone numbers. Their
 matches in a bounded sample of the texts, shown also in common disguises, train
-a character-level tagger. It reads every stretch around digits and @ signs, as
-each of the four kinds has one or the other, in overlapping windows. The
-windows' scores are averaged where they overlap and one best tagging is
+a character-level tagger. It reads every stretch around digits, @ signs, dots
+between letters and a bracketed "at", as each of the four kinds has one of them
+even in disguise, in overlapping windows. The windows' scores are averaged where they overlap and one best tagging is
 decoded for the whole stretch. What it finds beside the patterns' matches is
 added to them.
 """
@@ -38,7 +38,8 @@ _DOMAIN = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 _IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 _CARD = re.compile(r"(?<![0-9])[0-9](?:[ -]?[0-9])++")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
-_SIGN = re.compile(r"[0-9@]")
+#: A digit, an @, a dot between letters, or "at" in brackets.
+_SIGN = re.compile(r"[0-9@.(\[{<](?:(?<=[0-9@])|(?<=\w\.)(?=\w)|(?<=[(\[{<])\s*+[aA][tT]\s*+[)\]}>])")
 _LOCAL_CHARS = frozenset("abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789._%+-")
 
 
@@ -80,9 +81,7 @@ def pattern_spans(text: str) -> list[Span]:
 
 
 def stretches(text: str) -> list[tuple[int, int]]:
-    """The parts of a text within reach of a digit or an @ sign."""
-    if "@" not in text and not any(d in text for d in "0123456789"):
-        return []
+    """The parts of a text within reach of a sign of personal data."""
     out: list[list[int]] = []
     for m in _SIGN.finditer(text):
         if out and m.start() - REACH <= out[-1][1]:
@@ -92,9 +91,16 @@ def stretches(text: str) -> list[tuple[int, int]]:
     return [(max(a, 0), min(b, len(text))) for a, b in out]
 
 
-def _disguised(kind: str, value: str, choice: int) -> str:
-    """A labelled value as people write it to get past a pattern."""
+def _host(words: list[str], choice: int) -> str:
+    return f"{words[choice % len(words)]}.{('org', 'com', 'de', 'net', 'co.uk', 'es', 'fr')[choice % 7]}"
+
+
+def _disguised(kind: str, value: str, choice: int, words: list[str]) -> str:
+    """A labelled value as people write it to get past a pattern; three of four addresses are made anew from words."""
     if kind == "email":
+        if choice % 4:
+            name = words[choice * 7 % len(words)] + f".{words[choice * 11 % len(words)]}" * (choice % 4 > 1)
+            value = f"{name}@{_host(words, choice * 5)}"
         return value.replace("@", (" @ ", "(at)", " [at] ")[choice % 3])
     if kind == "phone":
         return re.sub("[+()]", "", value).replace(" ", ("-", ".", " ")[choice % 3])
@@ -104,23 +110,31 @@ def _disguised(kind: str, value: str, choice: int) -> str:
 
 
 def train(texts: list[str], spans: list[list[Span]]) -> tagger.Tagger:
-    """A tagger from texts with their labelled spans; each is learned as it stands and disguised."""
+    """A tagger from texts with their labelled spans.
+
+    Each is learned as it stands and disguised, and an address also as the mere
+    name of a host, which is no personal data.
+    """
     chars, tags = [], []
     for n, (text, labelled) in enumerate(zip(texts, spans)):
-        for hide in (False, True):
+        words = re.findall(r"[^\W\d_]{2,12}", text[:2000].lower()) or ["name"]
+        for shown in ("as it stands", "disguised", "host"):
             codes = np.zeros(len(text), np.int8)
             for kind, start, end in labelled:
                 codes[start:end] = KINDS.index(kind) + 1
             for k, (start, end) in enumerate(stretches(text)):
                 part, marks = text[start:end], codes[start:end]
                 inside = [s for s in labelled if start <= s[1] and s[2] <= end]
-                if hide and not inside:
-                    continue
-                if hide:
+                if shown != "as it stands":
+                    if not inside or shown == "host" and inside[0][0] != "email":
+                        continue
                     kind, a, b = inside[0]
-                    new = _disguised(kind, text[a:b], n + k)
+                    if shown == "host":
+                        new, code = ("", "www.", "https://www.")[(n + k) % 3] + _host(words, n + k), 0
+                    else:
+                        new, code = _disguised(kind, text[a:b], n + k, words), KINDS.index(kind) + 1
                     part = text[start:a] + new + text[b:end]
-                    marks = np.concatenate([codes[start:a], np.full(len(new), KINDS.index(kind) + 1), codes[b:end]])
+                    marks = np.concatenate([codes[start:a], np.full(len(new), code), codes[b:end]])
                 for at in range(0, max(len(part) - WIDTH // 2, 1), WIDTH // 2):
                     piece = part[at:at + WIDTH]
                     chars.append(np.pad(tagger.encode(piece), (0, WIDTH - len(piece))))
@@ -157,6 +171,15 @@ def _tagged(model: tagger.Tagger, parts: list[str]) -> list[np.ndarray]:
     return out
 
 
+def _whole_words(text: str, start: int, end: int) -> tuple[int, int]:
+    """The place of an address, grown to the ends of its first and last word."""
+    while start and text[start - 1] in _LOCAL_CHARS:
+        start -= 1
+    while end < len(text) and text[end] in _LOCAL_CHARS:
+        end += 1
+    return start, end - (text[end - 1] == ".")
+
+
 def tagged_spans(model: tagger.Tagger, texts: list[str], known: list[list[Span]]) -> list[list[Span]]:
     """What the tagger finds in each text, without what touches a known span."""
     places = [(n, start, text[start:end]) for n, text in enumerate(texts) for start, end in stretches(text)]
@@ -167,10 +190,14 @@ def tagged_spans(model: tagger.Tagger, texts: list[str], known: list[list[Span]]
             if a == b or not tags[a]:
                 continue
             value = part[a:b]
-            a, b = a + len(value) - len(value.lstrip()), b - len(value) + len(value.rstrip())
-            if b - a >= SHORTEST and _SIGN.search(part, a, b) and all(
-                    e <= start + a or s >= start + b for _, s, e in known[n]):
-                out[n].append((KINDS[tags[a] - 1], start + a, start + b))
+            kind = KINDS[tags[a] - 1]
+            a, b = start + a + len(value) - len(value.lstrip()), start + b - len(value) + len(value.rstrip())
+            if b - a < SHORTEST:
+                continue
+            if kind == "email":
+                a, b = _whole_words(texts[n], a, b)
+            if all(e <= a or s >= b for _, s, e in [*known[n], *out[n][-1:]]):
+                out[n].append((kind, a, b))
     return out
 
 

@@ -134,6 +134,22 @@ def test_tagger_finds_disguised_values_and_masks_them(spark, none):
     assert pii.mask_personal_data(none).count() == 0
 
 
+def test_disguised_addresses_without_digits_are_masked():
+    rng = random.Random(9)  # all addresses are made up for the test
+    plain = "the of and heron tidal maple onto under with river stone light every copper".split()
+
+    def line():
+        some = [rng.choice(plain) for _ in range(12)]
+        return " ".join([*some[:6], f"jo{rng.randrange(99)}@mail{rng.randrange(9)}.example.com", *some[6:]])
+
+    lines = [line() for _ in range(300)]
+    model = pii.train(lines, [pii.pattern_spans(t) for t in lines])
+    hidden = [f"river stone maria.lopez{at}example.org under maple" for at in (" [at] ", "(at)", " @ ")]
+    found = pii.tagged_spans(model, hidden, [[]] * 3)
+    assert [pii.masked(t, f) for t, f in zip(hidden, found)] == ["river stone [email] under maple"] * 3
+    assert pii.tagged_spans(model, ["river stone www.example.org under maple"], [[]]) == [[]]
+
+
 def test_notices_need_the_exact_licence(spark, none):
     text = "Ein Text.\nThis software is licensed under the GNU General Public License, version 3.\nLicensed under CC BY-NC 4.0."
     found = licenses.find_notices(text)

@@ -1,15 +1,16 @@
 """Licence notices found by how well a known wording compresses them.
 
 A block of text compresses better when a wording it repeats is given to the
-compressor as a dictionary. Lines that mention licensing at all are compressed
-once alone and once with each known notice; the notice that saves most bytes is
-compared with the block word by word. Small rewordings are accepted and
-reported, but a different version, or a term that changes what is allowed,
-makes it another licence.
+compressor as a dictionary. The words around each mention of licensing, over as
+many lines as they take, are compared word by word with the known wordings that
+they can hold; of those that overlap, the one that saves the compressor most
+bytes is reported. Small rewordings are accepted and reported, but a different
+version, or a term that changes what is allowed, makes it another licence.
 """
 
 from __future__ import annotations
 
+import bisect
 import difflib
 import functools
 import re
@@ -20,36 +21,103 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ratinglab.llm.common import map_batches, read_table
 
-#: Licence and wordings of its notice, as projects put them into their files.
+_FREE = "free software: you can redistribute it and/or modify it under the terms of the"
+_BY = "as published by the Free Software Foundation, either"
+_BSD = ("Redistribution and use in source and binary forms, with or without modification, are permitted provided that "
+        "the following conditions are met: ___ Redistributions of source code must retain the above copyright notice, "
+        "this list of conditions and the following disclaimer. ___ Redistributions in binary form must reproduce the "
+        "above copyright notice, this list of conditions and the following disclaimer in the documentation and/or other "
+        "materials provided with the distribution.")
+#: Licence and wordings of its notice, header or text, as projects put them into their files; ___ stands for a few
+#: words of any kind. Long licences are known by the title that opens their text.
 NOTICES = {
+    "AGPL-3.0": [f"{_FREE} GNU Affero General Public License {_BY} version 3 of the License",
+                 "This work is licensed under the GNU Affero General Public License, version 3.",
+                 "GNU Affero General Public License Version 3, 19 November 2007"],
     "Apache-2.0": ["Licensed under the Apache License, Version 2.0.",
-                   "Distributed under the terms of the Apache License 2.0."],
-    "BSD-2-Clause": ["Released under the BSD 2-Clause License."],
-    "BSD-3-Clause": ["Released under the BSD 3-Clause License."],
+                   "Distributed under the terms of the Apache License 2.0.",
+                   "Apache License Version 2.0, January 2004"],
+    "BSD-2-Clause": ["Released under the BSD 2-Clause License.", _BSD],
+    "BSD-3-Clause": ["Released under the BSD 3-Clause License.",
+                     f"{_BSD} ___ may be used to endorse or promote products derived from this software without specific "
+                     "prior written permission."],
     "CC-BY-4.0": ["Licensed under CC BY 4.0.",
+                  "Creative Commons Attribution 4.0 International Public License",
                   "This work is licensed under a Creative Commons Attribution 4.0 International License."],
     "CC-BY-NC-4.0": ["Licensed under CC BY-NC 4.0.",
+                     "Creative Commons Attribution-NonCommercial 4.0 International Public License",
                      "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License."],
     "CC-BY-SA-4.0": ["Licensed under CC BY-SA 4.0.",
+                     "Creative Commons Attribution-ShareAlike 4.0 International Public License",
                      "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License."],
-    "GPL-2.0": ["This work is licensed under the GNU General Public License, version 2."],
-    "GPL-3.0": ["This work is licensed under the GNU General Public License, version 3."],
-    "LGPL-3.0": ["This work is licensed under the GNU Lesser General Public License, version 3."],
+    "CC0-1.0": ["To the extent possible under law, ___ waived all copyright and related or neighboring rights to",
+                "Creative Commons Legal Code CC0 1.0 Universal",
+                "This work is licensed under CC0 1.0 Universal."],
+    "EPL-1.0": ["made available under the terms of the Eclipse Public License v1.0",
+                "Eclipse Public License - v 1.0 THE ACCOMPANYING PROGRAM IS PROVIDED UNDER THE TERMS OF THIS"],
+    "EPL-2.0": ["made available under the terms of the Eclipse Public License 2.0",
+                "made available under the terms of the Eclipse Public License v2.0",
+                "Eclipse Public License - v 2.0 THE ACCOMPANYING PROGRAM IS PROVIDED UNDER THE TERMS OF THIS"],
+    "GFDL-1.2": ["GNU Free Documentation License Version 1.2, November 2002"],
+    "GFDL-1.3": ["GNU Free Documentation License Version 1.3, 3 November 2008"],
+    "GPL-1.0": ["GNU General Public License Version 1, February 1989"],
+    "GPL-2.0": ["This work is licensed under the GNU General Public License, version 2.",
+                f"{_FREE} GNU General Public License {_BY} version 2 of the License",
+                "GNU General Public License Version 2, June 1991"],
+    "GPL-3.0": ["This work is licensed under the GNU General Public License, version 3.",
+                f"{_FREE} GNU General Public License {_BY} version 3 of the License",
+                "GNU General Public License Version 3, 29 June 2007"],
+    "ISC": ["Released under the ISC License.",
+            "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby "
+            "granted, provided that the above copyright notice and this permission notice appear in all copies."],
+    "LGPL-2.0": ["GNU Library General Public License Version 2, June 1991"],
+    "LGPL-2.1": ["This work is licensed under the GNU Lesser General Public License, version 2.1.",
+                 f"{_FREE} GNU Lesser General Public License {_BY} version 2.1 of the License",
+                 "GNU Lesser General Public License Version 2.1, February 1999"],
+    "LGPL-3.0": ["This work is licensed under the GNU Lesser General Public License, version 3.",
+                 f"{_FREE} GNU Lesser General Public License {_BY} version 3 of the License",
+                 "GNU Lesser General Public License Version 3, 29 June 2007"],
     "MIT": ["Released under the MIT License.",
             "Permission is hereby granted, free of charge, to any person obtaining a copy of this software"],
-    "MPL-2.0": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."],
+    "MPL-2.0": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
+                "Mozilla Public License Version 2.0 1. Definitions"],
+    "Unlicense": ["This is free and unencumbered software released into the public domain."],
 }
-#: A block is looked at when it has one of these.
-CUES = ("licen", "permission is", "creative commons", "cc by")
+#: Names that count where a text says that something is offered under them, alone or beside others.
+NAMES = {
+    "AGPL-3.0": ["GNU Affero General Public License version 3", "AGPL-3.0", "AGPLv3"],
+    "Apache-2.0": ["Apache License 2.0", "Apache-2.0", "Apache 2.0"],
+    "BSD-2-Clause": ["BSD 2-Clause", "BSD-2-Clause"],
+    "BSD-3-Clause": ["BSD 3-Clause", "BSD-3-Clause"],
+    "CC-BY-4.0": ["CC BY 4.0", "CC-BY-4.0"],
+    "CC-BY-NC-4.0": ["CC BY-NC 4.0", "CC-BY-NC-4.0"],
+    "CC-BY-SA-4.0": ["CC BY-SA 4.0", "CC-BY-SA-4.0"],
+    "CC0-1.0": ["CC0"],
+    "EPL-2.0": ["Eclipse Public License 2.0", "EPL-2.0"],
+    "GPL-2.0": ["GNU General Public License version 2", "GPL-2.0", "GPLv2"],
+    "GPL-3.0": ["GNU General Public License version 3", "GPL-3.0", "GPLv3"],
+    "ISC": ["ISC"],
+    "LGPL-2.1": ["GNU Lesser General Public License version 2.1", "LGPL-2.1", "LGPLv2.1"],
+    "LGPL-3.0": ["GNU Lesser General Public License version 3", "LGPL-3.0", "LGPLv3"],
+    "MIT": ["MIT"],
+    "MPL-2.0": ["Mozilla Public License 2.0", "MPL-2.0"],
+}
+#: Words are looked at around each of these, so many before and after it.
+CUES = ("licen", "permission", "creative commons", "cc by", "cc0", "redistribution", "copyright", "public domain")
+BEFORE, AFTER = 60, 260
+#: Words of any kind that a gap in a wording takes, and words between "under" and a name.
+GAP, NEAR = 24, 12
 #: Share of a notice's words that may be missing or changed.
 TOLERANCE = 0.25
 #: Words that may come and go without changing the licence.
 FILLERS = frozenset("a an the this these that is are was be of to in on for and or its it by under with as work works "
                     "software code file files program project text document material content released distributed "
                     "licensed published available provided terms license licence licenses version v "
-                    "international".split())
+                    "international either".split())
 _WORD = re.compile(r"\w+(?:[.-]\w+)*")
-_LINE = re.compile(r"[^\n]+")
+_CUE = re.compile("|".join(CUES).replace(" ", r"[\s*#/]+"), re.IGNORECASE)
+_NAMED = r"\(*[\w.+-]*\w\+?(?:\s+WITH\s+[\w.+-]*\w)?\)*"
+_IDENTIFIER = re.compile(rf"SPDX-License-Identifier:[ \t]*({_NAMED}(?:[ \t]+(?:AND|OR)[ \t]+{_NAMED})*)")
 
 
 class Notice(NamedTuple):
@@ -61,57 +129,126 @@ class Notice(NamedTuple):
     added: list[str]
 
 
+class Wording(NamedTuple):
+    license: str
+    words: list[str]
+    needed: frozenset[str]
+    text: str
+
+
 @functools.cache
-def _templates() -> list[tuple[str, list[str], zstandard.ZstdCompressor]]:
-    return [(name, _WORD.findall(text.lower()), zstandard.ZstdCompressor(dict_data=zstandard.ZstdCompressionDict(
-        text.lower().encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT)))
-        for name, texts in NOTICES.items() for text in texts]
+def _wordings() -> list[Wording]:
+    out = []
+    for name, texts in NOTICES.items():
+        for text in texts:
+            words = _WORD.findall(text.lower())
+            out.append(Wording(name, words, frozenset(words) - FILLERS - {"___"}, text.lower()))
+    return out
 
 
 @functools.cache
-def _alone() -> zstandard.ZstdCompressor:
-    return zstandard.ZstdCompressor()
+def _names() -> list[tuple[str, str, re.Pattern]]:
+    """Licence, name and pattern; a version may be called so, and only whole names count."""
+    return [(license_id, name, re.compile(
+        r"(?<![\w.-])" + r"\W+(?:(?:[Vv]ersion|v\.?)\s*)?".join(map(re.escape, name.replace(" version", "").split()))
+        + r"(?![\w-]|\.\d)")) for license_id, names in NAMES.items() for name in names]
 
 
-def differences(notice: list[str], block: list[tuple[str, int, int]]) -> tuple[int, int, list[str], list[str]] | None:
-    """Where ``block`` words (word, start, end) repeat the notice, with missing and added words; None if they don't."""
-    matches = [m for m in difflib.SequenceMatcher(None, notice, [w for w, _, _ in block], autojunk=False)
-               .get_matching_blocks() if m.size]
-    if not matches:
-        return None
-    first, last = matches[0].b, matches[-1].b + matches[-1].size
-    same_notice = {i for m in matches for i in range(m.a, m.a + m.size)}
-    same_block = {i for m in matches for i in range(m.b, m.b + m.size)}
-    missing = [w for i, w in enumerate(notice) if i not in same_notice]
-    added = [block[i][0] for i in range(first, last) if i not in same_block]
-    if len(missing) > TOLERANCE * len(notice) or not FILLERS.issuperset(missing) or not FILLERS.issuperset(added):
+@functools.lru_cache(256)
+def _compressor(known: str) -> zstandard.ZstdCompressor:
+    return zstandard.ZstdCompressor(dict_data=zstandard.ZstdCompressionDict(
+        known.encode().ljust(8), dict_type=zstandard.DICT_TYPE_RAWCONTENT)) if known else zstandard.ZstdCompressor()
+
+
+def _bytes_saved(text: str, start: int, end: int, known: str) -> int:
+    """Bytes that the lines around a place take less when the compressor knows the wording."""
+    after = text.find("\n", end)
+    lines = text[text.rfind("\n", 0, start) + 1:after if after >= 0 else len(text)].lower().encode("utf-8", "replace")
+    return len(_compressor("").compress(lines)) - len(_compressor(known).compress(lines))
+
+
+def differences(notice: list[str], block: list[str]) -> tuple[int, int, list[str], list[str]] | None:
+    """Where ``block`` is most like the notice (first word, end), with missing and added words."""
+    matches = [m for m in difflib.SequenceMatcher(None, notice, block, autojunk=False).get_matching_blocks() if m.size]
+    # The run of matches that covers most words of the notice for the words between them; others are chance.
+    best, run, score, top = [], [], 0, 0
+    for m in matches:
+        if run:
+            last = run[-1]
+            between = m.b - last.b - last.size
+            score -= 0 if between <= GAP and "___" in notice[last.a + last.size:m.a] else between
+        if score <= 0:
+            run, score = [], 0
+        run, score = [*run, m], score + m.size
+        if score >= top:
+            best, top = run, score
+    if not best:
         return None
-    return block[first][1], block[last - 1][2], missing, added
+    missing, added = notice[:best[0].a], []
+    for m, after in zip(best, best[1:]):
+        skipped, extra = notice[m.a + m.size:after.a], block[m.b + m.size:after.b]
+        missing += skipped
+        added += [] if "___" in skipped and len(extra) <= GAP else extra
+    missing = [w for w in missing + notice[best[-1].a + best[-1].size:] if w != "___"]
+    return best[0].b, best[-1].b + best[-1].size, missing, added
+
+
+def _blocks(text: str, places: list[tuple[int, int]]) -> list[tuple[int, int]]:
+    """Ranges of words around the mentions of licensing; long ones in parts that overlap by more than any wording."""
+    starts, out = [start for start, _ in places], []
+    for cue in _CUE.finditer(text):
+        at = bisect.bisect_right(starts, cue.start())
+        if out and at - BEFORE <= out[-1][1]:
+            out[-1] = (out[-1][0], at + AFTER)
+        else:
+            out.append((max(at - BEFORE, 0), at + AFTER))
+    step = BEFORE + AFTER
+    return [(at, min(at + 2 * step, end)) for first, end in out for at in range(first, max(end - step, first + 1), step)]
+
+
+def _identifiers(text: str) -> list[Notice]:
+    """Licences named by SPDX identifiers, each of an expression by itself."""
+    return [Notice(m.start(1) + n.start(), m.start(1) + n.end(), n.group(), _bytes_saved(
+                text, *m.span(), f"spdx-license-identifier: {n.group().lower()}"), [], [])
+            for m in _IDENTIFIER.finditer(text)
+            for n in re.finditer(r"(?<![\w.+-])(?!(?:AND|OR)\b)[\w.+-]*\w\+?(?:\s+WITH\s+[\w.+-]*\w)?", m.group(1))]
 
 
 def find_notices(text: str | None) -> list[Notice]:
-    """The licence notices of a text, one for each line that holds one; places in code points."""
+    """The licence notices of a text in their order, none over another; places in code points."""
+    if not text or not _CUE.search(text):
+        return []
+    places = [m.span() for m in _WORD.finditer(text)]
+    words = [text[a:b].lower() for a, b in places]
     found = []
-    lower = (text or "").lower()
-    if not any(cue in lower for cue in CUES):
-        return found
-    for line in _LINE.finditer(text):
-        block = line.group().lower()
-        if not any(cue in block for cue in CUES):
-            continue
-        data = block.encode("utf-8", "replace")
-        plain = len(_alone().compress(data))
-        ranked = sorted(((plain - len(c.compress(data)), -i) for i, (_, _, c) in enumerate(_templates())), reverse=True)
-        words = [(m.group().lower(), *m.span()) for m in _WORD.finditer(line.group())]
-        for saved, i in ranked:
-            if saved <= 0:
-                break
-            name, notice, _ = _templates()[-i]
-            if same := differences(notice, words):
-                start, end, missing, added = same
-                found.append(Notice(line.start() + start, line.start() + end, name, saved, missing, added))
-                break
-    return found
+    for first, end in _blocks(text, places):
+        for wording in _wordings():
+            parts = [(first, min(end, len(words)))]
+            while parts:
+                a, b = parts.pop()
+                same = differences(wording.words, words[a:b]) if wording.needed.issubset(words[a:b]) else None
+                if not same:
+                    continue
+                start, after, missing, added = a + same[0], a + same[1], *same[2:]
+                parts += [(a, start), (after, b)]
+                if len(missing) > TOLERANCE * len(wording.words) or not FILLERS.issuperset(missing + added):
+                    continue
+                span = places[start][0], places[after - 1][1]
+                saved = _bytes_saved(text, *span, wording.text)
+                if saved > 0:
+                    found.append((0, -saved, Notice(*span, wording.license, saved, missing, added)))
+        area = places[first][0] if first < len(places) else len(text), places[min(end, len(places)) - 1][1]
+        for license_id, name, pattern in _names():
+            for m in pattern.finditer(text, *area):
+                at = bisect.bisect_left(places, m.span())
+                if "under" in words[max(at - NEAR, 0):at]:
+                    found.append((1, m.start() - m.end(), Notice(
+                        *m.span(), license_id, _bytes_saved(text, *m.span(), name.lower()), [], [])))
+    kept = _identifiers(text)
+    for _, _, notice in sorted(found):
+        if all(notice.end <= k.start or notice.start >= k.end for k in kept):
+            kept.append(notice)
+    return sorted(kept)
 
 
 def scan_licenses(docs: DataFrame) -> DataFrame:

@@ -160,6 +160,37 @@ def test_notices_need_the_exact_licence(spark, none):
     assert licenses.scan_licenses(none).count() == 0
 
 
+def test_notices_over_several_lines_and_side_by_side():
+    gpl = """# This program is free software: you can redistribute it and/or modify
+# it under the terms of the GNU {}General Public License as published by
+# the Free Software Foundation, either version 3 of the License, or
+# (at your option) any later version."""
+    bsd = """Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions are met:
+
+1. Redistributions of source code must retain the above copyright notice, this
+   list of conditions and the following disclaimer.
+
+2. Redistributions in binary form must reproduce the above copyright notice,
+   this list of conditions and the following disclaimer in the documentation
+   and/or other materials provided with the distribution.
+"""
+    third = """
+3. Neither the name of the copyright holder nor the names of its contributors
+   may be used to endorse or promote products derived from this software without
+   specific prior written permission."""
+    isc = """Permission to use, copy, modify, and/or distribute this software for any
+purpose with or without fee is hereby granted, provided that the above
+copyright notice and this permission notice appear in all copies."""
+    for text, expected in [
+            (gpl.format(""), ["GPL-3.0"]), (gpl.format("Lesser "), ["LGPL-3.0"]), (gpl.format("Affero "), ["AGPL-3.0"]),
+            (bsd, ["BSD-2-Clause"]), (bsd + third, ["BSD-3-Clause"]), (isc, ["ISC"]), (f"{isc}\n\n{bsd}", ["ISC", "BSD-2-Clause"]),
+            ("Licensed under the MIT License or the Apache License, Version 2.0.", ["MIT", "Apache-2.0"]),
+            ("// SPDX-License-Identifier: EPL-2.0 OR MIT\nint x;", ["EPL-2.0", "MIT"]),
+            ("Lizenz: under way mit License", [])]:
+        assert [n.license for n in licenses.find_notices(text)] == expected
+
+
 def test_toxicity_learns_words_and_their_variants(spark, none):
     rng = random.Random(3)
     plain = ["".join(rng.choice("abdefiklnorstu") for _ in range(rng.randrange(3, 9))) for _ in range(400)]

@@ -52,9 +52,15 @@ class Encodings(dict):
             return [token.id for token in self.model.tokenize(self.prepared(piece))]
         return self.tokenizer.encode(piece, add_special_tokens=False).ids
 
+    def splits_before_mark(self, letter: str) -> bool:
+        """Whether ``letter`` still ends in a letter or digit once the tokenizer has normalised it."""
+        if letter.isascii() or not self.tokenizer.normalizer:
+            return letter.isalnum()
+        return letter.isalnum() and self.tokenizer.normalizer.normalize_str(letter)[-1:].isalnum()
+
     def __missing__(self, piece: str) -> object:
         found = self.older.get(piece)
-        if found is None and piece[-1:] in MARKS and piece[-2:-1].isalnum():
+        if found is None and piece[-1:] in MARKS and self.splits_before_mark(piece[-2:-1]):
             found = self.join([self[piece[:-1]], self[piece[-1]]])
         elif found is None:
             found = self.value(self.tokenizer, self.ids(piece))

@@ -4,8 +4,8 @@ A fingerprint keeps every hash of five consecutive words that lies below a
 fixed share of the hash range. The same passage therefore leaves the same
 hashes in a short text and in a long one, so the share of one fingerprint found
 in another estimates containment however unequal the two are, and fingerprints
-of parts merge by union. The lowest hash is always kept, so that no text with
-words has an empty fingerprint.
+of parts merge by union. The lowest hashes are always kept, so that a short text
+has all of its own; two fingerprints are compared over the range that both keep.
 """
 
 from __future__ import annotations
@@ -24,14 +24,21 @@ from ratinglab.llm.words import known_words, run_hashes
 SHINGLE_WORDS = 5
 #: One hash in so many is kept.
 SCALE = 8
+#: Lowest hashes that are kept in any case.
+LEAST = 64
 _BELOW = np.uint64((1 << 64) // SCALE)
 NO_ID = -(1 << 63)
 
 
 def _kept(hashes: np.ndarray) -> np.ndarray:
-    """Distinct hashes below the threshold, or the lowest one."""
+    """Distinct hashes below the threshold, and the ``LEAST`` lowest anyway."""
     hashes = np.unique(hashes)
-    return hashes[:max(int(np.searchsorted(hashes, _BELOW)), 1)]
+    return hashes[:max(int(np.searchsorted(hashes, _BELOW)), LEAST)]
+
+
+def _reach(hashes: np.ndarray) -> np.uint64:
+    """Up to where a fingerprint has every hash of its text."""
+    return np.uint64((1 << 64) - 1) if len(hashes) < LEAST else max(_BELOW - np.uint64(1), hashes[-1])
 
 
 def sketch(text: str | None) -> np.ndarray:
@@ -46,10 +53,14 @@ def merge(a: np.ndarray, b: np.ndarray) -> np.ndarray:
 
 
 def contained(a: np.ndarray, b: np.ndarray) -> float:
-    """Estimated share of ``a``'s shingles that ``b`` has; 1 for two empty fingerprints."""
+    """Estimated share of ``a``'s shingles that ``b`` has; 1 for two empty fingerprints.
+
+    0 when ``a`` is so short that none of its hashes lies where ``b`` keeps its own.
+    """
     if not len(a):
         return float(not len(b))
-    return len(np.intersect1d(a, b, assume_unique=True)) / len(a)
+    a = a[a <= min(_reach(a), _reach(b))]
+    return len(np.intersect1d(a, b, assume_unique=True)) / max(len(a), 1)
 
 
 def as_text(hashes: np.ndarray) -> str:

@@ -177,7 +177,7 @@ def differences(notice: list[str], block: list[str]) -> tuple[int, int, list[str
             last = run[-1]
             between = m.b - last.b - last.size
             score -= 0 if between <= GAP and "___" in notice[last.a + last.size:m.a] else between
-        if score <= 0:
+        if score < 0:
             run, score = [], 0
         run, score = [*run, m], score + m.size
         if score >= top:

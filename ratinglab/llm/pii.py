@@ -23,12 +23,12 @@ from ratinglab.llm import tagger
 from ratinglab.llm.common import BATCH, map_batches, read_table
 
 KINDS = ("email", "ip", "card", "phone")
-#: Texts and windows learned from at most.
-SAMPLE, WINDOWS = 1500, 1800
+#: Texts learned from at most, characters of each, and windows learned from at most.
+SAMPLE, EXCERPT, WINDOWS = 1500, 4000, 1800
 #: Characters of a window, and how far a stretch reaches beyond its first and last sign.
 WIDTH, REACH = 48, 24
-#: Characters tagged together.
-TOGETHER = 50_000
+#: Characters tagged together, windows scored together, and characters of a stretch that is decoded by itself.
+TOGETHER, SCORED, LONG = 50_000, 2048, 4000
 #: Characters that a found span has at least.
 SHORTEST = 7
 
@@ -146,6 +146,24 @@ def train(texts: list[str], spans: list[list[Span]]) -> tagger.Tagger:
                         len(KINDS) + 1)
 
 
+def _scores(model: tagger.Tagger, chars: np.ndarray) -> np.ndarray:
+    """Tag scores of rows of characters, averaged over windows that overlap by half."""
+    n, length = chars.shape
+    step = WIDTH // 2
+    windows = np.lib.stride_tricks.sliding_window_view(chars, WIDTH, axis=1)[:, ::step]
+    used = windows[:, :, 0] > 0
+    found = np.zeros((*windows.shape, len(KINDS) + 1), np.float32)
+    for row, column in zip(*(np.array_split(i, max(-(-len(i) // SCORED), 1)) for i in np.nonzero(used))):
+        found[row, column] = model.emissions(windows[row, column])
+    scores, seen = np.zeros((n, length, len(KINDS) + 1), np.float32), np.zeros((length, 1), np.float32)
+    for first in (0, 1):
+        part = found[:, first::2]
+        end = first * step + part.shape[1] * WIDTH
+        scores[:, first * step:end] += part.reshape(n, -1, len(KINDS) + 1)
+        seen[first * step:end] += 1
+    return scores / seen
+
+
 def _tagged(model: tagger.Tagger, parts: list[str]) -> list[np.ndarray]:
     """Tags of each stretch: window scores averaged, then decoded over the whole stretch."""
     out: list[np.ndarray] = [np.empty(0)] * len(parts)
@@ -160,14 +178,10 @@ def _tagged(model: tagger.Tagger, parts: list[str]) -> list[np.ndarray]:
         chars = np.zeros((len(group), length), np.int64)
         for row, i in enumerate(group):
             chars[row, :len(parts[i])] = tagger.encode(parts[i])
-        scores, seen = np.zeros((len(group), length, len(KINDS) + 1), np.float32), np.zeros((length, 1))
-        for start in range(0, length - WIDTH + 1, step):
-            used = chars[:, start] > 0
-            scores[used, start:start + WIDTH] += model.emissions(chars[used, start:start + WIDTH])
-            seen[start:start + WIDTH] += 1
-        tags = tagger.decode(scores / seen, model.steps)
+        scores = _scores(model, chars)
+        tags = tagger.decode(scores, model.steps) if length < LONG else [tagger.decode_long(s, model.steps) for s in scores]
         for row, i in enumerate(group):
-            out[i] = tags[row, :len(parts[i])]
+            out[i] = tags[row][:len(parts[i])]
     return out
 
 
@@ -206,9 +220,20 @@ def _listed(spans: list[Span]) -> str:
 
 
 def fit(docs: DataFrame) -> tagger.Tagger:
-    """Train on the pattern matches in at most ``SAMPLE`` texts with digits or @ signs, chosen by a hash."""
-    rows = (docs.where(F.col("text").rlike("@|[0-9]{2}")).select("text", F.xxhash64("text").alias("h"))
-            .orderBy("h", "text").limit(SAMPLE).select("text").toPandas())
+    """Train on the pattern matches in at most ``SAMPLE`` texts with digits or @ signs, chosen by a hash.
+
+    Of a longer text, ``EXCERPT`` characters from a place that the hash gives are
+    read. Only texts whose hash is low enough are sent at all, about twice the
+    sample, so that what reaches the driver does not grow with the table.
+    """
+    hashed = docs.select("text", F.xxhash64("text").alias("h"))
+    spare = F.greatest(F.length("text") - EXCERPT, F.lit(0)) + 1
+    part = F.substring("text", F.pmod("h", spare).cast("int") + 1, F.lit(EXCERPT))
+    shown = hashed.select(part.alias("text"), "h").where(F.col("text").rlike("@|[0-9]{2}"))
+    different = shown.agg(F.approx_count_distinct("h")).first()[0]
+    highest = int(min(2 * SAMPLE / max(different, 1), 1) * ((1 << 64) - 1)) - (1 << 63)
+    rows = (shown.where(F.col("h") <= highest).groupBy("h").agg(F.min("text").alias("text"))
+            .orderBy("h").limit(SAMPLE).select("text").toPandas())
     texts = rows["text"].tolist()
     return train(texts, [pattern_spans(t) for t in texts])
 
@@ -241,9 +266,12 @@ def masked(text: str, spans: list[Span]) -> str:
 
 
 def mask_personal_data(docs: DataFrame) -> DataFrame:
-    """``docs`` with personal data in ``text`` replaced by its kind, and ``n_chars`` brought up to date."""
-    model = fit(docs)
+    """``docs`` with personal data in ``text`` replaced by its kind, and ``n_chars`` brought up to date.
 
+    Every row stays, in place: null and empty texts as they are, and rows with
+    equal ids or texts each masked alike.
+    """
+    model = fit(docs)
     place = docs.columns.index("text")
 
     def masks(texts: list[str | None]) -> list[str | None]:

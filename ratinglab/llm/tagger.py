@@ -137,16 +137,51 @@ def train(chars: np.ndarray, tags: np.ndarray, kinds: int, rounds: int = 12, bat
     return Tagger(*(w.astype(np.float32) for w in model))
 
 
-def decode(scores: np.ndarray, steps: np.ndarray) -> np.ndarray:
-    """The best tags for each row of ``scores`` (rows x length x tags)."""
-    n, length, _ = scores.shape
-    best, came = scores[:, 0], np.zeros(scores.shape, np.int8)
-    for t in range(1, length):
+def _forward(best: np.ndarray, scores: np.ndarray, steps: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Best score of each last tag, from ``best`` at the first place, and the tag before each."""
+    came = np.zeros(scores.shape, np.int8)
+    for t in range(1, scores.shape[1]):
         ways = best[:, :, None] + steps
         came[:, t] = ways.argmax(axis=1)
         best = ways.max(axis=1) + scores[:, t]
+    return best, came
+
+
+def _trace(came: np.ndarray, last: np.ndarray) -> np.ndarray:
+    """The tags of each row that lead to its last one."""
+    n, length, _ = came.shape
     tags = np.empty((n, length), np.int8)
-    tags[:, -1] = best.argmax(axis=1)
+    tags[:, -1] = last
     for t in range(length - 1, 0, -1):
         tags[:, t - 1] = came[np.arange(n), t, tags[:, t]]
     return tags
+
+
+def decode(scores: np.ndarray, steps: np.ndarray) -> np.ndarray:
+    """The best tags for each row of ``scores`` (rows x length x tags)."""
+    best, came = _forward(scores[:, 0], scores, steps)
+    return _trace(came, best.argmax(axis=1))
+
+
+def decode_long(scores: np.ndarray, steps: np.ndarray, block: int = 512) -> np.ndarray:
+    """The best tags of one long row (length x tags), as ``decode`` finds them.
+
+    Blocks are followed side by side, from every tag that may come before
+    them; then the best way through all blocks is chosen.
+    """
+    length, k = scores.shape
+    blocks = (length - 1) // block
+    front = length - blocks * block
+    best, came = _forward(scores[None, 0], scores[None, :front], steps)
+    inner = np.repeat(scores[front:].reshape(blocks, block, k), k, axis=0)
+    through, ways = _forward(np.tile(steps, (blocks, 1)) + inner[:, 0], inner, steps)
+    best, before = best[0], np.empty((blocks, k), np.int64)
+    for b, reach in enumerate(through.reshape(blocks, k, k)):
+        both = best[:, None] + reach
+        before[b], best = both.argmax(axis=0), both.max(axis=0)
+    edges = [int(best.argmax())]
+    for b in range(blocks - 1, -1, -1):
+        edges.append(int(before[b, edges[-1]]))
+    edges = np.array(edges[::-1])
+    tags = _trace(ways[np.arange(blocks) * k + edges[:-1]], edges[1:])
+    return np.concatenate([_trace(came, edges[:1])[0], tags.reshape(-1)])

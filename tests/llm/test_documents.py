@@ -11,7 +11,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from ratinglab.llm import encoding, licenses, packing, pii, repeats, sharding, simhash, sketches, toxicity
+from ratinglab.llm import encoding, licenses, packing, pii, repeats, sharding, simhash, sketches, tagger, tokens, toxicity
 
 SCHEMA = "doc_id bigint, text string, row string, kept_id string"
 
@@ -93,6 +93,38 @@ def test_fingerprints_follow_the_edited_text(docs, none):
     assert sketches.contained(sketches.sketch(a), sketches.sketch(b + " " + a)) > 0.9
 
 
+def test_short_texts_keep_their_likeness():
+    rng = random.Random(2)
+    for _ in range(300):
+        words = [f"w{rng.randrange(10 ** 6)}" for _ in range(rng.randrange(8, 25))]
+        edited = words[:len(words) * 2 // 3] + [f"v{i}" for i in range(len(words) // 3)]
+        shingles = [{tuple(w[i:i + 5]) for i in range(len(w) - 4)} for w in (words, edited)]
+        shared = len(shingles[0] & shingles[1]) / len(shingles[0])
+        assert sketches.contained(*(sketches.sketch(" ".join(w)) for w in (words, edited))) == shared
+
+
+def test_fingerprints_of_parts_merge():
+    rng = random.Random(3)
+    for size in (3, 40, 90, 2000):
+        a, b = ([f"w{rng.randrange(10 ** 6)}" for _ in range(n)] for n in (size, 700))
+        # A word that stands alone parts the two texts' runs, which merging cannot know of.
+        both = np.unique(np.concatenate([sketches.run_hashes(sketches.known_words().of([w.encode() for w in t]), min(5, len(t)))
+                                         for t in (a, b)]))
+        merged = sketches.merge(sketches.sketch(" ".join(a)), sketches.sketch(" ".join(b)))
+        assert merged.tolist() == sketches._kept(both).tolist()
+
+
+def test_letters_that_change_before_a_mark_are_encoded_as_a_whole():
+    path = os.path.join(os.environ["TOKENIZER_DIR"], packing.TOKENIZER)
+    tokenizer = Tokenizer.from_file(path)
+    changing = [c for c in map(chr, [*range(0xC0, 0x2000), *range(0xA000, 0xD7FF, 7), *range(0xF900, 0xFFF0)]) if c.isalnum()]
+    texts = [f"a{c}. {c}, x" for c in changing]
+    known = tokens.Encodings(path, lambda _, ids: ids, lambda parts: sum(parts, []), str.lower)
+    for text in texts:
+        ids = [i for word in tokens.words(text) for i in known[word]]
+        assert ids == tokenizer.encode(text, add_special_tokens=False).ids, repr(text)
+
+
 def test_patterns_equal_plain_regular_expressions():
     def plain(text):
         out = [("email", *m.span()) for m in re.finditer(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", text)]
@@ -134,6 +166,13 @@ def test_tagger_finds_disguised_values_and_masks_them(spark, none):
     assert pii.mask_personal_data(none).count() == 0
 
 
+def test_long_stretches_are_decoded_as_short_ones():
+    rng = np.random.default_rng(1)
+    for length in (1, 7, 8, 9, 50):
+        scores, steps = rng.normal(0, 1, (length, 5)), rng.normal(0, 1, (5, 5))
+        assert (tagger.decode_long(scores, steps, 8) == tagger.decode(scores[None], steps)[0]).all()
+
+
 def test_disguised_addresses_without_digits_are_masked():
     rng = random.Random(9)  # all addresses are made up for the test
     plain = "the of and heron tidal maple onto under with river stone light every copper".split()
@@ -216,9 +255,12 @@ def test_toxicity_learns_words_and_their_variants(spark, none):
 
 
 @pytest.mark.parametrize("known", [[], [(1, None)], [(70, 1)], [(i, 1) for i in range(9)], [(i, 0) for i in range(9)]])
-def test_labels_without_both_kinds_drop_nothing(spark, known):
+def test_labels_without_both_kinds_drop_nothing(spark, tmp_path, known):
     docs = spark.createDataFrame([(i, f"some plain words {i}") for i in range(9)], "doc_id bigint, text string")
     labels = spark.createDataFrame(known, "doc_id bigint, toxic int")
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    labels.write.parquet(f"{tmp_path}/labels.parquet")
+    assert all(r.predicted == int(r.score >= 0.5) for r in toxicity.document_toxicity(spark, str(tmp_path)).collect())
     assert toxicity.drop_toxic(docs, labels).count() == 9
 
 

@@ -226,10 +226,27 @@ copyright notice and this permission notice appear in all copies."""
             (bsd, ["BSD-2-Clause"]), (bsd + third, ["BSD-3-Clause"]), (isc, ["ISC"]), (f"{isc}\n\n{bsd}", ["ISC", "BSD-2-Clause"]),
             ("Licensed under the MIT License or the Apache License, Version 2.0.", ["MIT", "Apache-2.0"]),
             ("// SPDX-License-Identifier: EPL-2.0 OR MIT\nint x;", ["EPL-2.0", "MIT"]),
+            ("Released under the GPL-3.0.", ["GPL-3.0"]), ("Offered under the terms of the MIT license", ["MIT"]),
+            ("understand MIT students under the sun copyright MIT", []),
             ("Lizenz: under way mit License", [])]:
         assert [n.license for n in licenses.find_notices(text)] == expected
 
 
+def test_whole_licence_texts_are_one_notice():
+    for license_id, texts in licenses.NOTICES.items():
+        for text in texts:
+            shown = "Copyright 2020\n\n" + text.replace("___", "The Example Holders") + "\n\nint main;"
+            found = licenses.find_notices(shown)
+            assert [n.license for n in found] == [license_id], text
+            assert found[0].missing == found[0].added == [] and found[0].bytes_saved > 0
+            words = licenses._WORD.findall(shown[found[0].start:found[0].end])
+            assert len(words) >= len([w for w in licenses._WORD.findall(text) if w != "___"])
+
+
+def test_every_notice_of_a_long_line_is_found():
+    assert len(licenses.find_notices("Released under the MIT License. Some other words stand here. " * 1000)) == 1000
+
+
 def test_toxicity_learns_words_and_their_variants(spark, none):
     rng = random.Random(3)
     plain = ["".join(rng.choice("abdefiklnorstu") for _ in range(rng.randrange(3, 9))) for _ in range(400)]

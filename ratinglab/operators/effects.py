@@ -131,6 +131,24 @@ def predict(model: AdditiveModel, rows: DataFrame, variants: dict[str, tuple[int
     return out.select(*rows.columns, *preds)
 
 
+def predict_any(model: AdditiveModel, rows: DataFrame, penalty: float, keys: list[str] | None = None) -> DataFrame:
+    """Add ``prediction`` and ``unseen`` to rows that the model need not know.
+
+    A key value without an effect (a null included) adds 0, which is what the
+    penalised formula gives for no rows; ``unseen`` counts these. ``keys`` are
+    the effects to use, all by default. Without training rows there is no mean
+    to start from, and the prediction is null.
+    """
+    out, effect = rows, effect_col(model.penalty_index(penalty))
+    value, unseen = F.lit(model.mu).cast("double"), F.lit(0)
+    for j, (key, table) in enumerate(zip(model.keys, model.tables)):
+        if keys is None or key in keys:
+            out = _null_safe_left(out, table.select(key, effect), key, f"x{j}_")
+            found = F.col(f"x{j}_{effect}")
+            value, unseen = value + F.coalesce(found, F.lit(0.0)), unseen + F.when(found.isNull(), 1).otherwise(0)
+    return out.select(*rows.columns, value.alias("prediction"), unseen.cast("int").alias("unseen"))
+
+
 def rmse_columns(truth: str, prediction: str, prefix: str = "") -> list[Column]:
     """Aggregates n, n_missing and rmse; rmse is null when any prediction is null."""
     t, p = F.col(truth), F.col(prediction)

@@ -98,9 +98,26 @@ class Analysis:
 
     # models --------------------------------------------------------------
     def model(self, side: str, keys: list[str], penalties: list[float]) -> AdditiveModel:
-        """Fit (once) the additive model on 'inner' or 'outer' training rows."""
+        """The additive model of the 'inner' or 'outer' training rows.
+
+        It is fitted once. A later session loads the stored mean and effect
+        tables and needs neither the splits nor the ratings for that."""
         tag = f"model_{side}_{'-'.join(k[:4] for k in keys)}_{'-'.join(repr(float(p)) for p in penalties)}"
         if tag not in self._models:
-            train = self.inner_train() if side == "inner" else self.outer_train()
-            self._models[tag] = fit_additive(train, keys, penalties, materialize=self.materializer(tag))
+            self._models[tag] = self._stored_model(tag, keys, penalties) or self._fitted_model(tag, side, keys, penalties)
         return self._models[tag]
+
+    def _stored_model(self, tag: str, keys: list[str], penalties: list[float]) -> AdditiveModel | None:
+        about = self.ws.existing(f"{tag}/about")
+        if about is None:
+            return None
+        mean = about.first()
+        tables = [self.ws.existing(f"{tag}/effect_{j}_{key}") for j, key in enumerate(keys)] if mean["mu"] is not None else []
+        return AdditiveModel(mean["mu"], mean["n"], list(keys), list(penalties), tables)
+
+    def _fitted_model(self, tag: str, side: str, keys: list[str], penalties: list[float]) -> AdditiveModel:
+        train = self.inner_train() if side == "inner" else self.outer_train()
+        model = fit_additive(train, keys, penalties, materialize=self.materializer(tag))
+        # Written last, this marks the model as whole.
+        self.ws.write_once(f"{tag}/about", self.spark.createDataFrame([(model.mu, model.n_train)], "mu double, n long"))
+        return model

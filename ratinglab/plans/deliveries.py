@@ -16,8 +16,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratinglab.functions.columns import is_valid_rating
+from ratinglab.operators.effects import predict_any
+from ratinglab.operators.enrich import enrich
 from ratinglab.plans.context import Analysis
-from ratinglab.plans.models import fit_final
+from ratinglab.plans.models import FINAL_EFFECT_CTES, FINAL_PENALTY, OUTER_TRAIN_ROWS_SQL, final_model, fit_final
+from ratinglab.plans.splits import RELEASE_YEAR_SQL, WEEK_SQL
 from ratinglab.sources import archives
 from ratinglab.sources.tables import read_archive_lines, read_catalogue, read_ratings, table_path
 from ratinglab.workspace import Workspace, fingerprint
@@ -187,6 +190,25 @@ def refresh_final_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return fit_final(an)
 
 
+def score_delivered_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Delivered ratings scored by the stored final model of the ratings table; written.
+
+    The deliveries play no part in the model: it is loaded, not fitted again.
+    ``unseen`` tells how many of a row's five keys the model does not know;
+    each of these adds nothing to the prediction.
+    """
+    catalogue, _, state = merged_tables(spark, data_dir)
+    an = Analysis(spark, data_dir)
+    lines = fingerprint(spark, "scored-v1", state, paths=(table_path(data_dir, "archive_lines"),))
+
+    def build() -> DataFrame:
+        rows = enrich(parse_rating_lines(spark, data_dir).where(is_valid_rating("rating")), catalogue)
+        return predict_any(final_model(an), rows, FINAL_PENALTY).select(
+            "archive", "line_no", "user_id", "item_id", "rating", "prediction",
+            (F.col("rating") - F.col("prediction")).alias("residual"), "unseen")
+    return an.ws.table(f"scored_deliveries_{lines}", build)
+
+
 # Reference SQL ----------------------------------------------------------------
 # DuckDB statements of the parsers, the load report and both merges, over views
 # named ``archive_lines``, ``ratings`` and ``catalogue``.
@@ -260,3 +282,18 @@ UNION ALL
  EXCEPT
  SELECT user_id, item_id, rating, ts FROM ratings)
 """
+
+_UNSEEN_SQL = " + ".join(f"CASE WHEN f{j}.b IS NULL THEN 1 ELSE 0 END" for j in range(1, 6))
+_KNOWN_SQL = " + ".join(f"coalesce(f{j}.b, 0)" for j in range(1, 6))
+
+SCORE_DELIVERED_RATINGS_SQL = f"""
+WITH train AS ({OUTER_TRAIN_ROWS_SQL}), mu AS (SELECT avg(rating) AS mu FROM train), {', '.join(FINAL_EFFECT_CTES)},
+d AS (SELECT r.*, c.genres, {WEEK_SQL.replace('ts', 'r.ts')} AS week, {RELEASE_YEAR_SQL.replace('title', 'c.title')} AS release_year
+      FROM ({PARSE_RATING_LINES_SQL}) r LEFT JOIN ({UPSERT_CATALOGUE_SQL}) c ON r.item_id = c.item_id WHERE r.rating IN {_VALID_SQL}),
+s AS (SELECT d.*, mu.mu + {_KNOWN_SQL} AS prediction, {_UNSEEN_SQL} AS unseen
+      FROM d CROSS JOIN mu LEFT JOIN f1 ON d.item_id = f1.k LEFT JOIN f2 ON d.user_id = f2.k
+      LEFT JOIN f3 ON d.week IS NOT DISTINCT FROM f3.k LEFT JOIN f4 ON d.genres IS NOT DISTINCT FROM f4.k
+      LEFT JOIN f5 ON d.release_year IS NOT DISTINCT FROM f5.k)
+SELECT archive, line_no, user_id, item_id, rating, prediction, rating - prediction AS residual, CAST(unseen AS INTEGER) AS unseen
+FROM s
+"""

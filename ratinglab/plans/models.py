@@ -163,7 +163,7 @@ def model_rows(model: AdditiveModel, penalty: float) -> DataFrame:
     return out
 
 
-def _final_model(an: Analysis, penalty: float) -> AdditiveModel:
+def final_model(an: Analysis, penalty: float = FINAL_PENALTY) -> AdditiveModel:
     """The five-effect model on outer training rows; at a ladder penalty it is
     the model the final ladder already fitted and wrote."""
     ladder_penalties = sorted({pen for _, _, _, pen in LADDER})
@@ -171,7 +171,7 @@ def _final_model(an: Analysis, penalty: float) -> AdditiveModel:
 
 
 def fit_final(an: Analysis, penalty: float = FINAL_PENALTY) -> DataFrame:
-    model = _final_model(an, penalty)
+    model = final_model(an, penalty)
     return an.ws.table(f"final_model_{penalty!r}", lambda: model_rows(model, penalty))
 
 
@@ -182,7 +182,7 @@ def fit_final_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def score_rows(an: Analysis, rows: DataFrame, penalty: float = FINAL_PENALTY) -> DataFrame:
-    model = _final_model(an, penalty)
+    model = final_model(an, penalty)
     scored = predict(model, rows, {"prediction": (5, model.penalty_index(penalty))})
     return scored.withColumn("residual", F.col("rating") - F.col("prediction"))
 
@@ -221,7 +221,7 @@ def rmse_by_item_support(spark: SparkSession, data_dir: str, penalty: float = FI
     training rating form the bin 0-0. Shows where the penalty matters: the
     thinly rated items whose effects it shrinks."""
     an = Analysis(spark, data_dir)
-    model = _final_model(an, penalty)
+    model = final_model(an, penalty)
     support = model.tables[0].select(F.col("item_id").alias("_item"), F.col("n").alias("_support"))
     scored = scored_validation(an)
     joined = scored.join(support, scored["item_id"] == support["_item"], "left")
@@ -304,7 +304,7 @@ def sweep_sql(train_sql: str, test_sql: str, keys: list[str], grid=PENALTY_GRID)
 
 _INNER_TRAIN = f"SELECT * FROM ({_split_sql().INNER_HOLDOUT_SQL}) x WHERE split = 'train'"
 _INNER_TEST = f"SELECT * FROM ({_split_sql().INNER_HOLDOUT_SQL}) x WHERE split = 'test'"
-_OUTER_TRAIN = f"SELECT * FROM ({_split_sql().OUTER_HOLDOUT_SQL}) x WHERE split = 'train'"
+OUTER_TRAIN_ROWS_SQL = f"SELECT * FROM ({_split_sql().OUTER_HOLDOUT_SQL}) x WHERE split = 'train'"
 _VALIDATION = f"SELECT * FROM ({_split_sql().OUTER_HOLDOUT_SQL}) x WHERE split = 'validation'"
 
 PENALTY_SWEEP_SQL = f"SELECT penalty, rmse FROM ({sweep_sql(_INNER_TRAIN, _INNER_TEST, MODEL_KEYS[:2])}) s"
@@ -318,7 +318,7 @@ SELECT CAST(d.step AS INTEGER) AS step, d.method, d.rmse AS dev_rmse, f.rmse AS
 FROM ({MODEL_LADDER_DEV_SQL}) d JOIN ({MODEL_LADDER_FINAL_SQL}) f ON d.step = f.step
 """
 
-_FINAL_EFFECTS = _effects_sql("f", MODEL_KEYS, FINAL_PENALTY)
+FINAL_EFFECT_CTES = _effects_sql("f", MODEL_KEYS, FINAL_PENALTY)
 
 
 def _final_model_sql(train_sql: str) -> str:
@@ -330,14 +330,14 @@ def _final_model_sql(train_sql: str) -> str:
         text = key_text.get(key, "CAST(k AS VARCHAR)")
         parts.append(f"SELECT {j} AS effect, {text} AS key, b AS value, n FROM f{j}")
     ctes = [f"train AS ({train_sql})", "mu AS (SELECT avg(rating) AS mu FROM train)"]
-    ctes += [c.replace(" AS b FROM", " AS b, count(*) AS n FROM") for c in _FINAL_EFFECTS]
+    ctes += [c.replace(" AS b FROM", " AS b, count(*) AS n FROM") for c in FINAL_EFFECT_CTES]
     return f"WITH {', '.join(ctes)} " + " UNION ALL ".join(parts)
 
 
-FIT_FINAL_MODEL_SQL = _final_model_sql(_OUTER_TRAIN)
+FIT_FINAL_MODEL_SQL = _final_model_sql(OUTER_TRAIN_ROWS_SQL)
 
 _SCORED_VALIDATION_SQL = (
-    f"WITH train AS ({_OUTER_TRAIN}), mu AS (SELECT avg(rating) AS mu FROM train), {', '.join(_FINAL_EFFECTS)} "
+    f"WITH train AS ({OUTER_TRAIN_ROWS_SQL}), mu AS (SELECT avg(rating) AS mu FROM train), {', '.join(FINAL_EFFECT_CTES)} "
     f"SELECT s.row_id, s.item_id, s.genres, s.rating, mu.mu + f1.b + f2.b + f3.b + f4.b + f5.b AS prediction "
     f"FROM ({_VALIDATION}) s CROSS JOIN mu "
     + " ".join(f"LEFT JOIN f{j} ON s.{k} IS NOT DISTINCT FROM f{j}.k" for j, k in enumerate(MODEL_KEYS, 1)))
@@ -354,7 +354,7 @@ FROM ({_SCORED_VALIDATION_SQL}) v GROUP BY genres
 
 RMSE_BY_ITEM_SUPPORT_SQL = f"""
 WITH v AS ({_SCORED_VALIDATION_SQL}),
-sup AS (SELECT item_id, count(*) AS c FROM ({_OUTER_TRAIN}) t GROUP BY item_id),
+sup AS (SELECT item_id, count(*) AS c FROM ({OUTER_TRAIN_ROWS_SQL}) t GROUP BY item_id),
 b AS (SELECT v.rating, v.prediction, sup.c, CAST(floor(log2(sup.c)) AS INTEGER) AS g
       FROM v LEFT JOIN sup ON v.item_id = sup.item_id),
 e AS (SELECT rating, prediction,

@@ -95,6 +95,11 @@ class Workspace:
         Workspace._memo[memo_key] = df
         return df
 
+    def existing(self, name: str) -> DataFrame | None:
+        """The table ``name`` if it was written before."""
+        done = self.committed(name)
+        return None if done is None else self.spark.read.parquet(done)
+
     def write_once(self, name: str, df: DataFrame, fmt: str = "parquet") -> str:
         """Write ``df`` as ``name`` unless it is already written; return its path."""
         done, free = self._attempt(name)

@@ -68,14 +68,16 @@ def test_similar_items_equal_sql(spark, medium_dir):
     assert "1000" in SIMILAR_ITEMS_SQL
 
 
-def test_factors_lower_the_error(spark, medium_dir):
-    an = Analysis(spark, medium_dir)
-    scored = train_factor_model(spark, medium_dir)
+@pytest.mark.parametrize("tables", ["sf0.001", "sf0.01"])
+def test_factors_lower_the_error(spark, data_root, tables):
+    folder = f"{data_root}/{tables}"
+    an = Analysis(spark, folder)
+    scored = train_factor_model(spark, folder)
     assert scored.count() == an.validation().count() == scored.dropna().count()
     error = scored.agg(*[F.sqrt(F.avg((F.col("rating") - F.col(c)) ** 2)) for c in ("base", "prediction")]).first()
     assert error[1] <= 1.01 * error[0]
     users, items = train_factors(an)
-    left = an.ws.existing("factors_10_10_0.12/left_over").join(users, "user_id").join(items, "item_id", "inner").toDF(
+    left = an.ws.existing("scaled_factors_10_10_0.12/left_over").join(users, "user_id").join(items, "item_id", "inner").toDF(
         "item_id", "user_id", "left_over", "u", "i")
     product = F.aggregate(F.zip_with("u", "i", lambda a, b: a * b), F.lit(0.0), lambda a, b: a + b)
     before, after = left.agg(F.avg(F.col("left_over") ** 2), F.avg((F.col("left_over") - product) ** 2)).first()

@@ -156,7 +156,8 @@ def find_repeats(texts: DataFrame) -> tuple[DataFrame, DataFrame]:
     (id, digest, n_removed, kept, kept_sha256). Equal rows share one row in both.
     """
     profiles = stored(_profiles(texts), "profiles")
-    originals = profiles.groupBy("words_sha256").agg(F.min("id").alias("original"))
+    # Written first, as in _shared, so that the copies of one text can be split over several tasks.
+    originals = stored(profiles.groupBy("words_sha256").agg(F.min("id").alias("original")), "originals")
     judged = stored(profiles.drop("runs").join(originals, "words_sha256").select(
         "id", "digest", "n_words", "words_sha256",
         ((F.col("id") > F.col("original")) & (F.col("n_words") >= WINDOW)).alias("copied")).distinct(), "judged")

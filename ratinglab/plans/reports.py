@@ -173,6 +173,17 @@ def quarantine_invalid_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     return an.ws.table("quarantine", lambda: quality.quarantine(an.ratings(), an.catalogue()))
 
 
+def current_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One rating for each user and item, as a matrix needs it: the latest usable one; written.
+
+    Of several at the same time the highest counts, so the order of arrival
+    does not matter. ``n`` is the number of usable rows behind it."""
+    an = Analysis(spark, data_dir)
+    latest = F.max(F.struct("ts", "rating")).alias("latest")
+    return an.ws.table("current_ratings", lambda: quality.usable(an.ratings(), an.catalogue()).groupBy("user_id", "item_id").agg(
+        latest, F.count(F.lit(1)).alias("n")).select("user_id", "item_id", "latest.rating", "latest.ts", "n"))
+
+
 def repeated_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Users who rated the same item more than once."""
     return quality.repeated_pairs(Analysis(spark, data_dir).ratings())
@@ -370,6 +381,16 @@ SELECT * FROM (
 WHERE reason IS NOT NULL
 """
 
+CURRENT_RATINGS_SQL = f"""
+SELECT user_id, item_id, rating, ts, n FROM (
+  SELECT r.user_id, r.item_id, r.rating, r.ts, count(*) OVER pair AS n,
+         row_number() OVER (PARTITION BY r.user_id, r.item_id ORDER BY r.ts DESC, r.rating DESC) AS place
+  FROM ratings r
+  WHERE r.rating IN {VALID_RATINGS_SQL_LIST} AND NOT ({_BAD_TS_SQL}) AND NOT ({_ORPHAN_SQL})
+  WINDOW pair AS (PARTITION BY r.user_id, r.item_id)) p
+WHERE place = 1
+"""
+
 REPEATED_RATINGS_SQL = """
 SELECT user_id, item_id, CAST(sum(c) AS BIGINT) AS n, CAST(sum(c) - count(*) AS BIGINT) AS exact_copies,
        count(DISTINCT rating) AS distinct_ratings, min(ts) AS first_ts, max(ts) AS last_ts

@@ -1,24 +1,31 @@
-"""Toxicity of texts by a string-kernel support vector machine over their words.
-
-Two words are alike when they share subsequences of three characters, counted
-less the more characters lie between them. Insults with inserted, missing or
-swapped characters, and new forms of a known stem, therefore stay close to the
-forms seen in training. Nyström landmarks turn the kernel into a short vector,
-on which a linear machine learns which words mark the toxic texts of a labelled
-sample. As its decision is linear in the subsequences as well, it folds into
-one weight for each, and a word is scored once per worker. A logistic curve,
-fitted on texts that the machine did not see, turns a text's most telling words
-into a score between 0 and 1.
+"""Toxicity of texts by a string-kernel support vector machine over short stretches of words.
+
+Two stretches of one to three words are alike when they share subsequences of
+four characters, counted less the more characters lie between them. Insults
+with inserted, missing or swapped characters, and new forms of a known stem,
+therefore stay close to the forms seen in training, and an insult may be made
+of words that are harmless alone.
+
+Labels are given for whole texts. Every stretch of a text with label 0 is an
+example of harmless language; of a text with label 1, only its most telling
+stretches are examples of the other kind. Which ones these are is first read
+from word and word-pair counts, and then from the machine itself, which learns
+again from its own choice and from the harmless stretches it got wrong.
+
+Nyström landmarks turn the kernel into a short vector for learning. As the
+decision is linear in the subsequences as well, it folds into one weight for
+each, and running sums give the value of every stretch of a text at once. A
+logistic curve, fitted on texts that the machine did not see, turns the values
+of a text's most telling stretches into a score between 0 and 1.
 """
 
 from __future__ import annotations
 
-import hashlib
-import heapq
+import random
 import re
 import string
 from collections import Counter
-from itertools import combinations
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -26,53 +33,68 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratinglab.llm.common import held, read_table
+from ratinglab.llm.common import read_table
 
 #: Labelled texts learned from at most, chosen by a hash of their id.
 SAMPLE = 6_000
-#: Training words at most, landmarks, and buckets of the hashed subsequences.
-WORDS, LANDMARKS, BUCKET_BITS = 16_000, 320, 16
+#: Words in a stretch at most, landmarks, and buckets of the hashed subsequences.
+WORDS, LANDMARKS, BUCKET_BITS = 3, 320, 16
 BUCKETS = 1 << BUCKET_BITS
-#: Characters looked at together, length of a subsequence, how far it reaches and the weight of a gap.
-LETTERS, LENGTH, REACH, DECAY = 24, 4, 5, 0.6
-#: A word marks toxic texts when over this share of the texts with it is toxic, after so many texts of the usual
-#: share are added. Between the two shares it teaches nothing.
-LIKELY, UNLIKELY, PRIOR = 0.6, 0.3, 3
+#: How far a subsequence of four characters reaches, and the weight of each character it leaves out.
+REACH, DECAY = 5, 0.6
+LASTS = range(3, REACH + 1)
+#: Times the machine learns; stretches taken from a toxic text and, besides the worst one, from a harmless text.
+ROUNDS, TELLING, HARMLESS = 3, 2, 2
+#: Texts of the usual share of label 1 added to the counts of a word, so that rare words tell little.
+PRIOR = 3
 #: Cost of all margins of a class together.
 MARGIN_COST = 3000
-REMEMBERED = 500_000
+#: Characters of a text hashed together.
+BLOCK = 1 << 14
 
 _DROP = str.maketrans("", "", string.punctuation + string.digits)
 _SPELLED = re.compile(r"(?<!\S)\w(?: \w){2,}(?!\S)")
-_GAPS = [(a, DECAY ** (a[-1] - len(a))) for a in combinations(range(1, REACH + 1), LENGTH - 1)]
+_LONG = re.compile(r"\S{20}(?=\S)")
+_MIX = np.uint32(0x85EBCA6B)
 
 
-def text_words(text: str | None) -> list[str]:
-    """Lower-case words without punctuation and digits; letters spelled out one by one count as a word."""
-    plain = (text or "").lower().translate(_DROP)
-    return _SPELLED.sub(lambda m: m.group().replace(" ", ""), plain).split()
+def plain_words(text: str | None) -> str:
+    """Lower-case words without punctuation and digits, with a space around each.
+
+    Letters spelled out one by one become a word; a word of over 20 characters is cut into several.
+    """
+    plain = _SPELLED.sub(lambda m: m.group().replace(" ", ""), (text or "").lower().translate(_DROP))
+    return f" {' '.join(_LONG.sub(lambda m: m.group() + ' ', plain).split())} "
+
+
+def _codes(words: str) -> np.ndarray:
+    return np.frombuffer(words.encode("utf-32-le"), "<u4")
 
 
-def _subsequences(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    """Hashed subsequences of each word and their weights (words x places); rows of weights have length one."""
-    codes = np.array([f"^{w}$".ljust(LENGTH, "$") for w in words], f"<U{LETTERS}").view("<u4").reshape(len(words), LETTERS)
+def _subsequences(codes: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """Buckets of the subsequences that start at each character, by how far away their last character is."""
+    def joined(left: np.ndarray, place: int) -> np.ndarray:
+        left = left[:max(len(codes) - place, 0)]
+        return (left ^ left >> np.uint32(15)) * _MIX ^ spread[place:]
+
     spread = (codes + np.uint32(1)) * np.uint32(0x9E3779B1)
-    keys, weights = [], []
-    for places, weight in _GAPS:
-        n = LETTERS - places[-1]
-        key = spread[:, :n]
-        for place in places:
-            key = (key ^ key >> np.uint32(15)) * np.uint32(0x85EBCA6B) ^ spread[:, place:place + n]
-        keys.append((key * np.uint32(0xC2B2AE35)) >> np.uint32(32 - BUCKET_BITS))
-        weights.append(np.where(codes[:, places[-1]:] != 0, np.float32(weight), np.float32(0)))
-    keys, weights = np.hstack(keys), np.hstack(weights)
-    return keys, weights / np.maximum(np.sqrt((weights ** 2).sum(axis=1, keepdims=True)), 1e-6)
+    for second in range(1, REACH - 1):
+        two = joined(spread, second)
+        for third in range(second + 1, REACH):
+            three = joined(two, third)
+            for last in range(third + 1, REACH + 1):
+                yield last, joined(three, last) * np.uint32(0xC2B2AE35) >> np.uint32(32 - BUCKET_BITS)
+
+
+#: Squared weights of the subsequences that start at a character, by how far away their last character is.
+_SQUARES = {last: (last - 1) * (last - 2) / 2 * DECAY ** (2 * (last - 3)) for last in LASTS}
 
 
-def _stretches(word: str) -> list[str]:
-    """A long word in overlapping stretches that the kernel can take."""
-    step = LETTERS // 2
-    return [word[i:i + LETTERS - 1] for i in range(0, max(len(word) - step, 1), step)] if len(word) >= LETTERS else [word]
+def _vector(words: str) -> tuple[np.ndarray, np.ndarray]:
+    """Buckets and weights of a stretch; the weights have length one."""
+    found = [(keys, np.full(len(keys), DECAY ** (last - 3))) for last, keys in _subsequences(_codes(words))]
+    keys, weights = (np.concatenate(part) for part in zip(*found))
+    return keys, weights / max(np.sqrt((weights ** 2).sum()), 1e-6)
 
 
 class Model(NamedTuple):
@@ -85,18 +107,45 @@ class Model(NamedTuple):
         """Whether there were texts of both labels to learn from; otherwise the scores say nothing of a text."""
         return bool(self.weights.any())
 
-    def score_words(self, words: list[str]) -> np.ndarray:
-        """Decision value of each word; positive for words that mark toxic texts."""
-        if not words:
-            return np.empty(0)
-        parts = [(i, s) for i, w in enumerate(words) for s in _stretches(w)]
-        out = np.full(len(words), -np.inf)
-        for start in range(0, len(parts), 4096):
-            part = parts[start:start + 4096]
-            keys, weights = _subsequences([s for _, s in part])
-            np.maximum.at(out, [i for i, _ in part], (self.weights[keys] * weights).sum(axis=1) + self.offset)
+    def stretches(self, words: str) -> np.ndarray:
+        """Decision value of the stretch of 1, 2, ... words (rows) that starts at each word (columns) of ``plain_words``.
+
+        Positive for stretches that mark toxic texts; stretches that would pass the end have none (-inf).
+        """
+        codes = _codes(words)
+        sums = np.zeros((len(LASTS), len(codes) + 1))
+        for start in range(0, len(codes), BLOCK):
+            for last, keys in _subsequences(codes[start:start + BLOCK + REACH]):
+                keys = keys[:BLOCK]
+                sums[last - 3, start + 1:start + 1 + len(keys)] += self.weights.take(keys, mode="wrap") * DECAY ** (last - 3)
+        np.cumsum(sums, axis=1, out=sums)
+        spaces = np.flatnonzero(codes == 32)
+        if len(codes) == 2:  # no word
+            return np.empty((WORDS, 0))
+        out = np.full((WORDS, len(spaces) - 1), -np.inf)
+        for n in range(1, min(WORDS, len(spaces) - 1) + 1):
+            first, after = spaces[:-n], spaces[n:] + 1
+            total, square = np.zeros(len(first)), np.full(len(first), 1e-6)
+            for last in LASTS:
+                end = np.maximum(after - last, first)
+                total += sums[last - 3, end] - sums[last - 3, first]
+                square += (end - first) * _SQUARES[last]
+            out[n - 1, :len(first)] = total / np.sqrt(square) + self.offset
         return out
 
+    def score(self, text: str | None) -> float:
+        return float(1 / (1 + np.exp(-np.clip(self.features(text) @ self.curve, -30, 30))))
+
+    def features(self, text: str | None) -> np.ndarray:
+        """What tells a toxic text: its three most telling places, and how many places are positive."""
+        best = self.stretches(plain_words(text)).max(axis=0)
+        around = np.concatenate([[-np.inf], best, [-np.inf]])
+        peaks = np.sort(best[(best > around[:-2]) & (best >= around[2:])])[::-1]
+        top = np.full(3, -2.0)
+        top[:len(peaks)] = peaks[:3]
+        positive = float((peaks > 0).sum())
+        return np.array([1.0, *np.clip(top, -2, 2), np.log1p(positive), np.log1p(60 * positive / (60 + len(best)))])
+
 
 def _support_vector_machine(x: np.ndarray, y: np.ndarray, cost: np.ndarray) -> np.ndarray:
     """Weights of a linear machine with squared hinge loss, by Newton steps; the last column of ``x`` is constant."""
@@ -113,15 +162,6 @@ def _support_vector_machine(x: np.ndarray, y: np.ndarray, cost: np.ndarray) -> n
     return w
 
 
-def _features(scores: np.ndarray) -> np.ndarray:
-    """What tells a toxic text: its three highest word scores, and how often a word is positive."""
-    top = np.full(3, -2.0)
-    best = np.partition(scores, len(scores) - 3)[-3:] if len(scores) > 3 else scores
-    top[:len(best)] = np.sort(best)[::-1]
-    positive = float((scores > 0).sum())
-    return np.array([1.0, *np.clip(top, -2, 2), np.log1p(positive), np.log1p(60 * positive / (60 + len(scores)))])
-
-
 def _logistic(x: np.ndarray, y: np.ndarray) -> np.ndarray:
     w = np.zeros(x.shape[1])
     for _ in range(25):
@@ -131,79 +171,86 @@ def _logistic(x: np.ndarray, y: np.ndarray) -> np.ndarray:
     return w
 
 
-def train(texts: list[str | None], labels: list[int]) -> Model:
-    """Learn from labelled texts. Without both labels, every text scores the share of label 1."""
-    share = (sum(labels) + 0.5) / (len(labels) + 1)
-    constant = Model(np.zeros(BUCKETS, np.float32), -1.0, np.array([np.log(share / (1 - share)), 0, 0, 0, 0, 0]))
-    seen: dict[int, Counter] = {0: Counter(), 1: Counter()}
-    for i, text in enumerate(texts):
-        if i % 3:
-            seen[labels[i]].update({w[:LETTERS - 1] for w in text_words(text)})
-    if not seen[0] or not seen[1]:
-        return constant
-    # Words by how much more often toxic texts have them; the top ones and an even choice of the rest.
-    ratio = sum(labels) / len(labels)
-    odds = {w: (n + PRIOR * ratio) / (n + seen[0][w] + PRIOR) for w, n in seen[1].items()}
-    ranked = sorted(odds, key=lambda w: (-odds[w] * np.log1p(seen[1][w]), w))
-    common = heapq.nsmallest(WORDS // 4, seen[0], key=lambda w: (-seen[0][w], w))
-    rare = sorted(seen[0])[::max(2 * len(seen[0]) // WORDS, 1)]
-    words = [w for w in dict.fromkeys([*ranked[:WORDS // 4], *common, *rare])
-             if not UNLIKELY < odds.get(w, 0) <= LIKELY]
-    landmarks = list(dict.fromkeys([*ranked[:LANDMARKS * 2 // 3], *common[:LANDMARKS // 3]]))
+def _by_counts(toxic: list[str], harmless: list[str]) -> list[list[str]]:
+    """The words and word pairs of each toxic text that most set it apart from harmless texts."""
+    def parts(words: str) -> set[str]:
+        found = words.split()
+        return {*found, *map(" ".join, zip(found, found[1:]))}
 
+    seen = Counter(part for words in toxic for part in parts(words))
+    elsewhere = Counter(part for words in harmless for part in parts(words) if part in seen)
+    share = len(toxic) / (len(toxic) + len(harmless))
+
+    def telling(part: str) -> tuple[float, str]:
+        n = seen[part]
+        return -(n + PRIOR * share) / (n + elsewhere[part] + PRIOR) * np.log1p(n), part
+
+    return [[f" {part} " for part in sorted(parts(words), key=telling)[:TELLING]] for words in toxic]
+
+
+def _most_telling(model: Model, words: str, n: int) -> list[str]:
+    """The ``n`` stretches of a text with the highest values, at most one from each starting word."""
+    values, found = model.stretches(words), words.split()
+    best = values.max(axis=0)
+    return [f" {' '.join(found[i:i + 1 + values[:, i].argmax()])} " for i in np.argsort(-best, kind="stable")[:n]]
+
+
+def _machine(toxic: list[str], harmless: list[str]) -> tuple[np.ndarray, float]:
+    """Weight of each subsequence, and the offset, that tell the two kinds of stretches apart."""
+    marked, usual = Counter(toxic), Counter(harmless)
+    ranked = sorted(marked, key=lambda w: (-marked[w], w))[:LANDMARKS * 2 // 3]
+    landmarks = list(dict.fromkeys([*ranked, *sorted(usual, key=lambda w: (-usual[w], w))[:LANDMARKS - len(ranked)]]))
     by_bucket = np.zeros((BUCKETS, len(landmarks)), np.float32)
-    keys, weights = _subsequences(landmarks)
-    np.add.at(by_bucket, (keys, np.arange(len(landmarks))[:, None]), weights)
+    for i, words in enumerate(landmarks):
+        keys, weights = _vector(words)
+        np.add.at(by_bucket[:, i], keys, weights)
 
     def kernel(batch: list[str]) -> np.ndarray:
-        keys, weights = _subsequences(batch)
-        out = np.zeros((len(batch), len(landmarks)), np.float32)
-        for place in range(keys.shape[1]):
-            used = np.flatnonzero(weights[:, place])
-            out[used] += by_bucket[keys[used, place]] * weights[used, place, None]
-        return out
+        return np.array([weights.astype(np.float32) @ by_bucket[keys] for keys, weights in map(_vector, batch)], float)
 
-    values, vectors = np.linalg.eigh(kernel(landmarks).astype(np.float64))
+    values, vectors = np.linalg.eigh(kernel(landmarks))
     good = values > 1e-4 * values[-1]
     root = vectors[:, good] / np.sqrt(values[good])
-    x = np.hstack([np.vstack([kernel(words[i:i + 2048]) for i in range(0, len(words), 2048)]) @ root,
-                   np.ones((len(words), 1))])
-    marked = np.array([odds.get(w, 0) > LIKELY for w in words])
-    cost = np.log1p([seen[0][w] + seen[1][w] for w in words])
-    cost = np.where(marked, cost / max(cost[marked].sum(), 1), cost / max(cost[~marked].sum(), 1)) * MARGIN_COST
-    w = _support_vector_machine(x, np.where(marked, 1.0, -1.0), cost)
-    model = Model(by_bucket @ (root @ w[:-1]).astype(np.float32), float(w[-1]), constant.curve)
-
-    del by_bucket, x, seen, odds
+    x = np.hstack([kernel([*marked, *usual]) @ root, np.ones((len(marked) + len(usual), 1))])
+    y = np.repeat([1.0, -1.0], [len(marked), len(usual)])
+    cost = np.concatenate([np.log1p(list(c.values())) / np.log1p(list(c.values())).sum() for c in (marked, usual)])
+    w = _support_vector_machine(x, y, cost * MARGIN_COST)
+    return by_bucket @ (root @ w[:-1]).astype(np.float32), float(w[-1])
+
+
+def train(texts: list[str | None], labels: list[int]) -> Model:
+    """Learn from labelled texts. Without both labels, every text scores the share of label 1."""
+    share = (sum(labels) + 0.5) / (len(labels) + 1)
+    model = Model(np.zeros(BUCKETS, np.float32), -1.0, np.array([np.log(share / (1 - share)), 0, 0, 0, 0, 0]))
+    known = [(plain_words(text), label) for i, (text, label) in enumerate(zip(texts, labels)) if i % 3]
+    toxic = [words for words, label in known if label and words.strip()]
+    harmless = [words for words, label in known if not label and words.strip()]
+    if not toxic or not harmless:
+        return model
+    rng = random.Random(0)
+    examples = []
+    for words in harmless:
+        found = words.split()
+        for _ in range(HARMLESS):
+            start = rng.randrange(len(found))
+            examples.append(f" {' '.join(found[start:start + rng.randint(1, WORDS)])} ")
+    telling = _by_counts(toxic, harmless)
+    for turn in range(ROUNDS):
+        if turn:
+            telling = [_most_telling(model, words, TELLING) for words in toxic]
+            examples += [part for words in harmless for part in _most_telling(model, words, 1)]
+        weights, offset = _machine([part for parts in telling for part in parts], examples)
+        model = model._replace(weights=weights, offset=offset)
     rest = range(0, len(texts), 3)
-    features = []
-    for i in rest:
-        found = text_words(texts[i])
-        distinct = list(set(found))
-        score = dict(zip(distinct, model.score_words(distinct).tolist()))
-        features.append(_features(np.array([score[w] for w in found])))
-    features = np.array(features)
+    features = np.array([model.features(texts[i]) for i in rest])
     return model._replace(curve=_logistic(features, np.array([labels[i] for i in rest], float)))
 
 
 def toxicity(text: Column, model: Model) -> Column:
     """Score of each text, 0 to 1, by ``model``. A null text scores as an empty one."""
-    name = hashlib.sha256(model.weights.tobytes()).digest()
-
     @F.pandas_udf("double")
     def score(texts: pd.Series) -> pd.Series:
-        known: dict[str, float] = held(name, dict)
-        scores = []
-        for text in texts:
-            words = text_words(text)
-            new = [w for w in set(words) if w not in known]
-            if len(known) + len(new) > REMEMBERED:
-                known.clear()
-                new = list(set(words))
-            known.update(zip(new, model.score_words(new).tolist()))
-            found = _features(np.fromiter(map(known.__getitem__, words), float, len(words)))
-            scores.append(float(1 / (1 + np.exp(-np.clip(found @ model.curve, -30, 30)))))
-        return pd.Series(scores, dtype="float64")
+        return pd.Series([model.score(text) for text in texts], dtype="float64")
 
     return score(text)
 

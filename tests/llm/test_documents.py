@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import itertools
 import os
 import random
 import re
@@ -265,12 +266,54 @@ def test_toxicity_learns_words_and_their_variants(spark, none):
     held = docs.where(toxicity.is_held_out(docs.doc_id)).join(labels, "doc_id").withColumn(
         "score", toxicity.toxicity(docs.text, model)).collect()
     assert len(held) > 80 and all((r.score >= 0.5) == (r.toxic == 1) for r in held if r.toxic is not None)
-    scores = dict(zip(("same", "inserted", "plain"), model.score_words(["gromwusel", "grommwusxel", plain[0]])))
+    scores = {kind: model.stretches(toxicity.plain_words(word)).max()
+              for kind, word in [("same", "gromwusel"), ("inserted", "grommwusxel"), ("plain", plain[0])]}
     assert scores["same"] > 0 and scores["inserted"] > scores["plain"]
     assert toxicity.drop_toxic(docs, labels).where("doc_id IS NULL OR doc_id = 9001").count() == 2
     assert toxicity.drop_toxic(none, labels.limit(0)).count() == 0
 
 
+def test_toxicity_finds_insults_made_of_harmless_words():
+    rng = random.Random(5)
+    plain = ["".join(rng.choice("abdefiklnorstu") for _ in range(rng.randrange(3, 9))) for _ in range(300)]
+
+    def text(toxic):
+        words = [rng.choice(plain) for _ in range(60)]
+        for place in rng.sample(range(0, 60, 3), 3):
+            # Stands for an insult of two words; texts of both kinds hold each of the words alone.
+            words[place:place + 2] = ["hollow", "pumpkin"] if toxic else rng.choice([["hollow", "tree"], ["ripe", "pumpkin"]])
+        return " ".join(words)
+
+    labels = [int(i % 4 == 0) for i in range(600)]
+    model = toxicity.train([text(y) for y in labels], labels)
+    assert all((model.score(text(y)) >= 0.5) == y for y in labels[:200])
+
+
+def test_toxicity_values_equal_the_kernel_of_each_stretch():
+    """Running sums against subsequences that are listed one by one."""
+    weights = np.random.default_rng(2).normal(size=toxicity.BUCKETS).astype(np.float32)
+    model = toxicity.Model(weights, 0.25, np.zeros(6))
+    words = toxicity.plain_words("Ab c, d'efgh i j k " + "xyz" * 9 + " été 😀 end " * 3000)
+    found = words.split()
+    values = model.stretches(words)
+    for i in [*range(12), *range(3270, 3285), len(found) - 2, len(found) - 1]:
+        for n in range(1, toxicity.WORDS + 1):
+            if i + n > len(found):
+                assert values[n - 1, i] == -np.inf
+                continue
+            part = f" {' '.join(found[i:i + n])} "
+            total, square = 0.0, 0.0
+            for places in itertools.combinations(range(len(part)), 4):
+                reach = places[-1] - places[0]
+                if reach <= toxicity.REACH:
+                    four = toxicity._codes("".join(part[p] for p in places))
+                    key = next(keys[0] for last, keys in toxicity._subsequences(four) if last == 3)
+                    total += weights[key] * toxicity.DECAY ** (reach - 3)
+                    square += toxicity.DECAY ** (2 * (reach - 3))
+            assert abs(values[n - 1, i] - 0.25 - total / max(square, 1e-6) ** 0.5) < 1e-4
+    assert model.stretches(toxicity.plain_words(None)).shape == (toxicity.WORDS, 0)
+
+
 @pytest.mark.parametrize("known", [[], [(1, None)], [(70, 1)], [(i, 1) for i in range(9)], [(i, 0) for i in range(9)]])
 def test_labels_without_both_kinds_drop_nothing(spark, tmp_path, known):
     docs = spark.createDataFrame([(i, f"some plain words {i}") for i in range(9)], "doc_id bigint, text string")

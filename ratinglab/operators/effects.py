@@ -60,17 +60,21 @@ def _null_safe_left(base: DataFrame, table: DataFrame, key: str, prefix: str) ->
 
 
 def fit_additive(train: DataFrame, keys: list[str], penalties: list[float], rating: str = "rating",
-                 compress_from: int | None = None, materialize=_identity) -> AdditiveModel:
+                 compress_from: int | None = None, materialize=_identity,
+                 start: AdditiveModel | None = None) -> AdditiveModel:
     """Fit effects for ``keys`` in order, for every penalty at once.
 
     Rows with a null rating are not used. ``compress_from`` is the first step
     whose keys and all later ones are low-cardinality (default 2 when there
     are more than two keys). ``materialize(name, df)`` writes a table and
-    reads it back.
+    reads it back. ``start`` is a model of the same rows and penalties by the
+    first keys, whose effects are taken over.
     """
     rows = train.where(F.col(rating).isNotNull()).select(*keys, F.col(rating).alias("_r"))
-    stats = materialize("mu", rows.agg(F.avg("_r").alias("mu"), F.count(F.lit(1)).alias("n"))).collect()[0]
-    mu, n = stats["mu"], stats["n"]
+    if start is None:
+        mu, n = materialize("mu", rows.agg(F.avg("_r").alias("mu"), F.count(F.lit(1)).alias("n"))).collect()[0]
+    else:
+        mu, n = start.mu, start.n_train
     model = AdditiveModel(mu=mu, n_train=n, keys=list(keys), penalties=list(penalties))
     if mu is None:
         return model
@@ -87,7 +91,11 @@ def fit_additive(train: DataFrame, keys: list[str], penalties: list[float], rati
         return base
 
     compressed = None
-    for j, key in enumerate(keys):
+    if start is not None:
+        for j, table in enumerate(start.tables):
+            model.tables.append(materialize(f"effect_{j}_{keys[j]}", table))
+    for j in range(len(model.tables), len(keys)):
+        key = keys[j]
         if j < compress_from:
             base = residuals(j)
         else:

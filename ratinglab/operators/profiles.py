@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 
 def group_mean_error(rows: DataFrame, key: str, value: str = "rating") -> DataFrame:
@@ -35,12 +38,20 @@ def seeded_sample(df: DataFrame, k: int, key: str, seed: int = 1) -> DataFrame:
 def distinct_counts(rows: DataFrame, columns: list[str]) -> DataFrame:
     """Exact distinct values per column, null counted as one value when present.
 
-    Wrapping a column in a struct makes null an ordinary value for
-    ``count(DISTINCT ...)``."""
-    aggs = [F.count_distinct(F.struct(F.col(c))).alias(c) for c in columns]
-    wide = rows.agg(*aggs)
-    stack = ", ".join(f"'{c}', CAST(`{c}` AS BIGINT)" for c in columns)
-    return wide.selectExpr(f"stack({len(columns)}, {stack}) AS (column_name, distinct)")
+    Each column is read and combined on its own. Whole numbers are marked in
+    bitmaps of 32768 neighbouring values, so a shuffle moves one bit a value
+    where they lie close together; other columns move each value once a task."""
+    return reduce(DataFrame.unionByName, [_distinct(rows, c).select(F.lit(c).alias("column_name"), "distinct") for c in columns])
+
+
+def _distinct(rows: DataFrame, column: str) -> DataFrame:
+    value = F.col(column)
+    if not isinstance(rows.schema[column].dataType, IntegralType):
+        return rows.select(column).distinct().agg(F.count(F.lit(1)).alias("distinct"))
+    maps = rows.groupBy(F.bitmap_bucket_number(value).alias("_bucket")).agg(
+        F.bitmap_count(F.bitmap_construct_agg(F.bitmap_bit_position(value))).alias("_n"))
+    found = F.sum(F.when(F.col("_bucket").isNull(), 1).otherwise(F.col("_n")))
+    return maps.agg(F.coalesce(found, F.lit(0)).cast("long").alias("distinct"))
 
 
 def approx_distinct_counts(rows: DataFrame, columns: list[str], rsd: float = 0.015, exact_below: int = 1000) -> DataFrame:

@@ -11,10 +11,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratinglab.functions.columns import is_valid_rating
+from ratinglab.functions.columns import extract_release_year, is_valid_rating, round_to_week
 from ratinglab.operators.effects import AdditiveModel, fit_additive
 from ratinglab.operators.enrich import enrich
-from ratinglab.operators.holdout import stratified_holdout, with_row_ids
+from ratinglab.operators.holdout import KEY_COLUMNS, stratified_holdout, with_row_ids
 from ratinglab.session import ensure_checkpoint_dir
 from ratinglab.sources.tables import read_catalogue, read_ratings, table_path
 from ratinglab.workspace import Workspace, fingerprint
@@ -23,6 +23,7 @@ OUTER_SEED, OUTER_FRACTION = 1, "0.1"
 INNER_SEED, INNER_FRACTION = 755, "0.2"
 
 SPLIT_COLUMNS = ["row_id", "user_id", "item_id", "rating", "ts", "title", "genres", "week", "release_year"]
+ITEM_COLUMNS = {"title", "genres", "release_year"}
 MODEL_KEYS = ["item_id", "user_id", "week", "genres", "release_year"]
 
 
@@ -37,7 +38,7 @@ class Analysis:
         self._ratings = ratings
         self._catalogue = catalogue
         if key is None:
-            key = fingerprint(spark, "analysis-v3", paths=(table_path(data_dir, "ratings"), table_path(data_dir, "catalogue")))
+            key = fingerprint(spark, "analysis-v4", paths=(table_path(data_dir, "ratings"), table_path(data_dir, "catalogue")))
         self.ws = Workspace(spark, key)
         self._models: dict = {}
 
@@ -60,51 +61,66 @@ class Analysis:
         """Every ratings row with title, genres, week and release year (not written)."""
         return enrich(self.ratings(), self.catalogue())
 
+    def items(self) -> DataFrame:
+        """What is known of each catalogue item; a small table that readers of the splits join."""
+        return self.ws.table("items", lambda: self.catalogue().select(
+            "item_id", "title", "genres", extract_release_year("title").alias("release_year")))
+
+    def described(self, rows: DataFrame, columns: list[str]) -> DataFrame:
+        """``columns`` of split rows; the catalogue is joined only where one of them comes from it."""
+        if ITEM_COLUMNS & set(columns):
+            rows = rows.join(self.items(), "item_id", "left")
+        return rows.select(*[round_to_week("ts").alias(c) if c == "week" else c for c in columns])
+
     def keyed(self) -> DataFrame:
-        """Valid-rating rows with their row ids and enrichment, written once."""
-        def build():
-            valid = self.ratings().where(is_valid_rating("rating"))
-            rows = with_row_ids(valid)
-            return enrich(rows, self.catalogue()).select(
-                "row_id", *[c for c in SPLIT_COLUMNS if c != "row_id"])
-        return self.ws.table("keyed", build)
+        """Valid-rating rows with their row ids, written once."""
+        return self.ws.table("keyed", lambda: with_row_ids(self.ratings().where(is_valid_rating("rating"))))
 
     def outer(self) -> DataFrame:
         """The outer 90/10 split (seed 1): 'train' and 'validation'; drawn rows
         with an unseen user or item return to training. Written with one
-        folder per split, so each side is read without scanning the other."""
+        folder per split, so each side is read without scanning the other,
+        and without titles, genres, weeks and years, which readers add."""
         return self.ws.table("outer", lambda: stratified_holdout(
             self.keyed(), OUTER_FRACTION, OUTER_SEED, give_back=True, holdout_label="validation",
             materialize=self.materializer("outer_work")), partition_by=["split"])
 
-    def outer_train(self) -> DataFrame:
-        return self.outer().where(F.col("split") == "train").select(*SPLIT_COLUMNS)
-
-    def validation(self) -> DataFrame:
-        return self.outer().where(F.col("split") == "validation").select(*SPLIT_COLUMNS)
-
     def inner(self) -> DataFrame:
         """The inner 80/20 split (seed 755) of the outer training rows: 'train',
         'test' and 'dropped' (drawn rows with an unseen user or item)."""
         return self.ws.table("inner", lambda: stratified_holdout(
-            self.outer_train(), INNER_FRACTION, INNER_SEED, give_back=False, holdout_label="test",
+            self.outer_train("row_id", *KEY_COLUMNS), INNER_FRACTION, INNER_SEED, give_back=False, holdout_label="test",
             materialize=self.materializer("inner_work")), partition_by=["split"])
 
-    def inner_train(self) -> DataFrame:
-        return self.inner().where(F.col("split") == "train").select(*SPLIT_COLUMNS)
+    def _side(self, split: DataFrame, side: str, columns: tuple[str, ...]) -> DataFrame:
+        return self.described(split.where(F.col("split") == side), list(columns) or SPLIT_COLUMNS)
 
-    def inner_test(self) -> DataFrame:
-        return self.inner().where(F.col("split") == "test").select(*SPLIT_COLUMNS)
+    # The sides of both splits, with the named columns or all SPLIT_COLUMNS.
+    def outer_train(self, *columns: str) -> DataFrame:
+        return self._side(self.outer(), "train", columns)
+
+    def validation(self, *columns: str) -> DataFrame:
+        return self._side(self.outer(), "validation", columns)
+
+    def inner_train(self, *columns: str) -> DataFrame:
+        return self._side(self.inner(), "train", columns)
+
+    def inner_test(self, *columns: str) -> DataFrame:
+        return self._side(self.inner(), "test", columns)
 
     # models --------------------------------------------------------------
-    def model(self, side: str, keys: list[str], penalties: list[float]) -> AdditiveModel:
+    def model(self, side: str, keys: list[str], penalties: list[float],
+              start: AdditiveModel | None = None) -> AdditiveModel:
         """The additive model of the 'inner' or 'outer' training rows.
 
+        ``start`` is a model of the first keys at the same penalties, to go on from.
+
         It is fitted once. A later session loads the stored mean and effect
         tables and needs neither the splits nor the ratings for that."""
         tag = f"model_{side}_{'-'.join(k[:4] for k in keys)}_{'-'.join(repr(float(p)) for p in penalties)}"
         if tag not in self._models:
-            self._models[tag] = self._stored_model(tag, keys, penalties) or self._fitted_model(tag, side, keys, penalties)
+            self._models[tag] = self._stored_model(tag, keys, penalties) or self._fitted_model(
+                tag, side, keys, penalties, start)
         return self._models[tag]
 
     def _stored_model(self, tag: str, keys: list[str], penalties: list[float]) -> AdditiveModel | None:
@@ -115,9 +131,10 @@ class Analysis:
         tables = [self.ws.existing(f"{tag}/effect_{j}_{key}") for j, key in enumerate(keys)] if mean["mu"] is not None else []
         return AdditiveModel(mean["mu"], mean["n"], list(keys), list(penalties), tables)
 
-    def _fitted_model(self, tag: str, side: str, keys: list[str], penalties: list[float]) -> AdditiveModel:
-        train = self.inner_train() if side == "inner" else self.outer_train()
-        model = fit_additive(train, keys, penalties, materialize=self.materializer(tag))
+    def _fitted_model(self, tag: str, side: str, keys: list[str], penalties: list[float],
+                      start: AdditiveModel | None) -> AdditiveModel:
+        train = (self.inner_train if side == "inner" else self.outer_train)("rating", *keys)
+        model = fit_additive(train, keys, penalties, start=start, materialize=self.materializer(tag))
         # Written last, this marks the model as whole.
         self.ws.write_once(f"{tag}/about", self.spark.createDataFrame([(model.mu, model.n_train)], "mu double, n long"))
         return model

@@ -82,8 +82,8 @@ def run_full_analysis(spark: SparkSession, data_dir: str, max_share: dict[str, f
     """From the stored tables to the side-by-side RMSE table of the eight models.
 
     Checks the ratings first (warning, or failing when ``fail_on_defects``,
-    when a defect exceeds its share), then writes the enriched keyed rows,
-    both splits, both ladders and the comparison. Every written table is
+    when a defect exceeds its share), then writes the keyed rows, both
+    splits, both ladders and the comparison. Every written table is
     reused on a rerun, so a run stopped part-way resumes where it stopped.
     """
     an = Analysis(spark, data_dir)
@@ -111,10 +111,8 @@ def sweep(model: AdditiveModel, test: DataFrame, effects: int) -> DataFrame:
 def penalty_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """RMSE of the regularised item + user model at each penalty 4.0 .. 5.5 on the inner split."""
     an = Analysis(spark, data_dir)
-    # The first two effects of the five-effect sweep model are exactly the item
-    # and user effects at each penalty, so both sweeps share one fit.
-    model = an.model("inner", MODEL_KEYS, PENALTY_GRID)
-    return an.ws.table("sweep_item_user", lambda: sweep(model, an.inner_test(), 2)).select("penalty", "rmse")
+    model = an.model("inner", MODEL_KEYS[:2], PENALTY_GRID)
+    return an.ws.table("sweep_item_user", lambda: sweep(model, an.inner_test("rating", *model.keys), 2)).select("penalty", "rmse")
 
 
 def choose_penalty(curve: DataFrame) -> DataFrame:
@@ -130,7 +128,7 @@ def best_penalty(spark: SparkSession, data_dir: str) -> DataFrame:
 def penalty_sweep_full_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """RMSE of the five-effect model at each penalty 4.0 .. 5.5 on the inner split."""
     an = Analysis(spark, data_dir)
-    model = an.model("inner", MODEL_KEYS, PENALTY_GRID)
+    model = an.model("inner", MODEL_KEYS, PENALTY_GRID, start=an.model("inner", MODEL_KEYS[:2], PENALTY_GRID))
     return an.ws.table("sweep_full", lambda: sweep(model, an.inner_test(), 5))
 
 

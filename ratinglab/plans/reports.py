@@ -2,18 +2,20 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ratinglab.functions.columns import extract_release_year, is_valid_rating
 from ratinglab.operators import profiles, quality, sketches
-from ratinglab.operators.effects import effect_col, predict
-from ratinglab.plans.context import MODEL_KEYS, Analysis
+from ratinglab.operators.effects import AdditiveModel, effect_col, predict
+from ratinglab.operators.holdout import KEY_COLUMNS
+from ratinglab.plans.context import Analysis
 from ratinglab.plans.splits import (
     INNER_HOLDOUT_FULL_SQL, INNER_HOLDOUT_SQL, OUTER_HOLDOUT_SQL, OUTER_TRAIN_SQL, VALID_RATINGS_SQL_LIST,
 )
 
-PROFILE_COLUMNS = ["user_id", "item_id", "rating", "ts", "title", "genres"]
 # Genre combinations need this many training ratings to be profiled.
 MIN_GENRE_SUPPORT = 1000
 GENRE_SAMPLE = 80
@@ -21,15 +23,22 @@ TOP_K = 10
 
 
 # Distinct counts and shapes ---------------------------------------------------
+def _by_source(an: Analysis, count: Callable[[DataFrame, list[str]], DataFrame]) -> DataFrame:
+    """``count`` the values of each column. Titles and genres depend on the item alone, so one row an item is enough."""
+    of_items = ["title", "genres"]
+    rated = an.described(an.outer_train("item_id").distinct(), of_items)
+    return count(an.outer_train(*KEY_COLUMNS), KEY_COLUMNS).unionByName(count(rated, of_items))
+
+
 def distinct_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact distinct values of each column of the outer training side."""
-    return profiles.distinct_counts(Analysis(spark, data_dir).outer_train(), PROFILE_COLUMNS)
+    return _by_source(Analysis(spark, data_dir), profiles.distinct_counts)
 
 
 def approx_distinct_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate distinct values per column of the outer training side
     (within a few percent; exact for small counts)."""
-    return profiles.approx_distinct_counts(Analysis(spark, data_dir).outer_train(), PROFILE_COLUMNS)
+    return _by_source(Analysis(spark, data_dir), profiles.approx_distinct_counts)
 
 
 def table_shape(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,9 +70,9 @@ def rating_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
 def global_mean(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean rating and rows of the inner and the outer training rows."""
     an = Analysis(spark, data_dir)
-    inner = an.inner_train().agg(F.avg("rating").alias("mean"), F.count(F.lit(1)).alias("n")).select(
+    inner = an.inner_train("rating").agg(F.avg("rating").alias("mean"), F.count(F.lit(1)).alias("n")).select(
         F.lit("inner_train").alias("dataset"), "mean", "n")
-    outer = an.outer_train().agg(F.avg("rating").alias("mean"), F.count(F.lit(1)).alias("n")).select(
+    outer = an.outer_train("rating").agg(F.avg("rating").alias("mean"), F.count(F.lit(1)).alias("n")).select(
         F.lit("outer_train").alias("dataset"), "mean", "n")
     return inner.unionByName(outer)
 
@@ -72,15 +81,15 @@ def global_mean(spark: SparkSession, data_dir: str) -> DataFrame:
 def item_rating_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per item on inner training rows: rows, sum, mean and offset from the overall mean."""
     an = Analysis(spark, data_dir)
-    train = an.inner_train()
-    mu = an.model("inner", MODEL_KEYS, [0.0, 2.25, 4.75]).mu
+    train = an.inner_train("item_id", "rating")
+    mu = train.agg(F.avg("rating")).first()[0]
     return train.groupBy("item_id").agg(F.count(F.lit(1)).alias("n"), F.sum("rating").alias("total")).select(
         "item_id", "n", "total", (F.col("total") / F.col("n")).alias("mean"),
         (F.col("total") / F.col("n") - F.lit(mu)).alias("offset"))
 
 
 def year_item_counts_of(an: Analysis) -> DataFrame:
-    return an.inner_train().groupBy("release_year", "item_id").agg(F.count(F.lit(1)).alias("n"))
+    return an.inner_train("release_year", "item_id").groupBy("release_year", "item_id").agg(F.count(F.lit(1)).alias("n"))
 
 
 def year_item_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,7 +99,7 @@ def year_item_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def item_titles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct (item, title) pairs of the outer training rows."""
-    return Analysis(spark, data_dir).outer_train().select("item_id", "title").distinct()
+    return Analysis(spark, data_dir).outer_train("item_id", "title").distinct()
 
 
 def weekly_trend_of(rows: DataFrame) -> DataFrame:
@@ -99,7 +108,7 @@ def weekly_trend_of(rows: DataFrame) -> DataFrame:
 
 def weekly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean rating and rows per rounded week on inner training rows."""
-    return weekly_trend_of(Analysis(spark, data_dir).inner_train())
+    return weekly_trend_of(Analysis(spark, data_dir).inner_train("week", "rating"))
 
 
 def release_year_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -135,7 +144,7 @@ def user_activity_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     Users are counted per number of ratings first, so everything after that
     runs on one row for each number that occurs.
     """
-    per_user = Analysis(spark, data_dir).inner_train().groupBy("user_id").agg(F.count("*").alias("n"))
+    per_user = Analysis(spark, data_dir).inner_train("user_id").groupBy("user_id").agg(F.count("*").alias("n"))
     sizes = per_user.groupBy("n").agg(F.count("*").alias("users"))
     q1, median, q3 = sizes.agg(F.percentile("n", [0.25, 0.5, 0.75], F.col("users"))).first()[0] or (None, None, None)
     reach = 1.5 * (q3 - q1) if q1 is not None else None
@@ -206,21 +215,21 @@ def catalogue_release_years(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # Model diagnostics ------------------------------------------------------------
-def _inner_model(an: Analysis):
-    return an.model("inner", MODEL_KEYS, [0.0, 2.25, 4.75])
+def _item_model(an: Analysis, penalty: float = 0.0) -> AdditiveModel:
+    return an.model("inner", ["item_id"], [penalty])
 
 
 def regularised_item_effects(spark: SparkSession, data_dir: str, penalty: float = 2.25) -> DataFrame:
     """Shrunken item effects (penalty 2.25) and their support on inner training rows."""
-    model = _inner_model(Analysis(spark, data_dir))
-    return model.tables[0].select("item_id", F.col(effect_col(model.penalty_index(penalty))).alias("effect"), "n")
+    return _item_effects(_item_model(Analysis(spark, data_dir), penalty))
+
+
+def _item_effects(model: AdditiveModel) -> DataFrame:
+    return model.tables[0].select("item_id", F.col(effect_col(0)).alias("effect"), "n")
 
 
 def _item_effects_with_titles(an: Analysis) -> DataFrame:
-    model = _inner_model(an)
-    titles = an.inner_train().groupBy("item_id").agg(F.max("title").alias("title"))
-    return model.tables[0].select("item_id", F.col(effect_col(model.penalty_index(0.0))).alias("effect"), "n").join(
-        titles, "item_id", "left")
+    return _item_effects(_item_model(an)).join(an.items().select("item_id", "title"), "item_id", "left")
 
 
 def _top(df: DataFrame, order, k: int) -> DataFrame:
@@ -243,9 +252,7 @@ def worst_items(spark: SparkSession, data_dir: str, k: int = TOP_K) -> DataFrame
 def largest_residuals(spark: SparkSession, data_dir: str, k: int = TOP_K) -> DataFrame:
     """The k inner test rows the plain item-effect model misses by most."""
     an = Analysis(spark, data_dir)
-    model = _inner_model(an)
-    scored = predict(model, an.inner_test().select("row_id", "item_id", "title", "rating", *MODEL_KEYS[1:]),
-                     {"prediction": (1, model.penalty_index(0.0))})
+    scored = predict(_item_model(an), an.inner_test("row_id", "item_id", "title", "rating"), {"prediction": (1, 0)})
     res = scored.select("row_id", "item_id", "title", (F.col("rating") - F.col("prediction")).alias("residual"))
     order = [F.abs(F.col("residual")).desc_nulls_last(), F.col("row_id").asc()]
     return _top(res, order, k).select("rank", "row_id", "item_id", "title", "residual")
@@ -256,7 +263,7 @@ def smooth_trend(spark: SparkSession, data_dir: str, grid: int = 80, span: float
     training rows, on an 80-point grid; each week is one point."""
     from ratinglab.operators.smoother import loess
 
-    weekly = weekly_trend_of(Analysis(spark, data_dir).inner_train()).where(F.col("week").isNotNull())
+    weekly = weekly_trend_of(Analysis(spark, data_dir).inner_train("week", "rating")).where(F.col("week").isNotNull())
     pts = weekly.select(F.unix_micros("week").cast("double").alias("x"), F.col("rating").alias("y"))
     curve = loess(pts, "x", "y", grid=grid, span=span)
     return curve.select("point", F.timestamp_micros(F.round("x").cast("long")).alias("week"), "fit", "lower", "upper")
@@ -343,7 +350,7 @@ FROM c, f
 
 DISTINCT_COUNTS_SQL = " UNION ALL ".join(
     f"SELECT '{c}' AS column_name, count(DISTINCT {c}) + max(CASE WHEN {c} IS NULL THEN 1 ELSE 0 END) AS distinct "
-    f"FROM ({OUTER_TRAIN_SQL}) t" for c in PROFILE_COLUMNS)
+    f"FROM ({OUTER_TRAIN_SQL}) t" for c in [*KEY_COLUMNS, "title", "genres"])
 
 TABLE_SHAPE_SQL = f"""
 WITH o AS ({OUTER_HOLDOUT_SQL}), i AS ({INNER_HOLDOUT_FULL_SQL})

@@ -104,13 +104,15 @@ def enrich_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
 def outer_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid ratings split 90/10 by rating stratum (seed 1); drawn rows with an
     unseen user or item are returned to training. Written for later jobs."""
-    return Analysis(spark, data_dir).outer().select(*SPLIT_COLUMNS, "split")
+    an = Analysis(spark, data_dir)
+    return an.described(an.outer(), [*SPLIT_COLUMNS, "split"])
 
 
 def inner_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
     """Outer training rows split 80/20 by rating stratum (seed 755); drawn rows
     with an unseen user or item are dropped. Written for later jobs."""
-    return Analysis(spark, data_dir).inner().where(F.col("split") != "dropped").select(*SPLIT_COLUMNS, "split")
+    an = Analysis(spark, data_dir)
+    return an.described(an.inner().where(F.col("split") != "dropped"), [*SPLIT_COLUMNS, "split"])
 
 
 def holdout_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -244,8 +244,8 @@ def _effects_sql(prefix: str, keys: list[str], penalty: float) -> list[str]:
     return ctes
 
 
-def ladder_sql(train_sql: str, test_sql: str, ladder=LADDER, keys=MODEL_KEYS) -> str:
-    """DuckDB statement of the model ladder: fit on ``train_sql``, score ``test_sql``."""
+def scored_ladder_sql(train_sql: str, test_sql: str, ladder=LADDER, keys=MODEL_KEYS) -> str:
+    """DuckDB WITH clause whose table ``scored`` holds the ladder's predictions p1, p2, ... for ``test_sql``."""
     pens = sorted({pen for _, _, _, pen in ladder})
     ctes = [f"train AS ({train_sql})", f"test AS ({test_sql})", "mu AS (SELECT avg(rating) AS mu FROM train)"]
     for pi, pen in enumerate(pens):
@@ -258,7 +258,12 @@ def ladder_sql(train_sql: str, test_sql: str, ladder=LADDER, keys=MODEL_KEYS) ->
         pi = pens.index(pen)
         terms = "".join(f" + e{pi}_{j}.b" for j in range(1, m + 1))
         preds.append(f"mu.mu{terms} AS p{step}")
-    scored = f"SELECT s.rating, {', '.join(preds)} FROM test s CROSS JOIN mu {' '.join(joins)}"
+    scored = f"SELECT s.user_id, s.rating, {', '.join(preds)} FROM test s CROSS JOIN mu {' '.join(joins)}"
+    return f"WITH {', '.join(ctes)}, scored AS ({scored})"
+
+
+def ladder_sql(train_sql: str, test_sql: str, ladder=LADDER, keys=MODEL_KEYS) -> str:
+    """DuckDB statement of the model ladder: fit on ``train_sql``, score ``test_sql``."""
     rows = []
     for step, method, m, pen in ladder:
         rows.append(
@@ -266,7 +271,7 @@ def ladder_sql(train_sql: str, test_sql: str, ladder=LADDER, keys=MODEL_KEYS) ->
             f"CASE WHEN count(*) FILTER (WHERE p{step} IS NULL) = 0 AND count(*) > 0 "
             f"THEN sqrt(avg((rating - p{step}) * (rating - p{step}))) END AS rmse, "
             f"count(*) AS n, count(*) FILTER (WHERE p{step} IS NULL) AS n_missing FROM scored")
-    return f"WITH {', '.join(ctes)}, scored AS ({scored}) " + " UNION ALL ".join(rows)
+    return f"{scored_ladder_sql(train_sql, test_sql, ladder, keys)} " + " UNION ALL ".join(rows)
 
 
 def _split_sql():
@@ -303,7 +308,7 @@ def sweep_sql(train_sql: str, test_sql: str, keys: list[str], grid=PENALTY_GRID)
 _INNER_TRAIN = f"SELECT * FROM ({_split_sql().INNER_HOLDOUT_SQL}) x WHERE split = 'train'"
 _INNER_TEST = f"SELECT * FROM ({_split_sql().INNER_HOLDOUT_SQL}) x WHERE split = 'test'"
 OUTER_TRAIN_ROWS_SQL = f"SELECT * FROM ({_split_sql().OUTER_HOLDOUT_SQL}) x WHERE split = 'train'"
-_VALIDATION = f"SELECT * FROM ({_split_sql().OUTER_HOLDOUT_SQL}) x WHERE split = 'validation'"
+VALIDATION_ROWS_SQL = f"SELECT * FROM ({_split_sql().OUTER_HOLDOUT_SQL}) x WHERE split = 'validation'"
 
 PENALTY_SWEEP_SQL = f"SELECT penalty, rmse FROM ({sweep_sql(_INNER_TRAIN, _INNER_TEST, MODEL_KEYS[:2])}) s"
 
@@ -337,7 +342,7 @@ FIT_FINAL_MODEL_SQL = _final_model_sql(OUTER_TRAIN_ROWS_SQL)
 _SCORED_VALIDATION_SQL = (
     f"WITH train AS ({OUTER_TRAIN_ROWS_SQL}), mu AS (SELECT avg(rating) AS mu FROM train), {', '.join(FINAL_EFFECT_CTES)} "
     f"SELECT s.row_id, s.item_id, s.genres, s.rating, mu.mu + f1.b + f2.b + f3.b + f4.b + f5.b AS prediction "
-    f"FROM ({_VALIDATION}) s CROSS JOIN mu "
+    f"FROM ({VALIDATION_ROWS_SQL}) s CROSS JOIN mu "
     + " ".join(f"LEFT JOIN f{j} ON s.{k} IS NOT DISTINCT FROM f{j}.k" for j, k in enumerate(MODEL_KEYS, 1)))
 
 SCORE_VALIDATION_SQL = (

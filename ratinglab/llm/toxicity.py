@@ -73,15 +73,18 @@ def _codes(words: str) -> np.ndarray:
 
 def _subsequences(codes: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
     """Buckets of the subsequences that start at each character, by how far away their last character is."""
+    def mixed(left: np.ndarray) -> np.ndarray:
+        return (left ^ left >> np.uint32(15)) * _MIX
+
     def joined(left: np.ndarray, place: int) -> np.ndarray:
-        left = left[:max(len(codes) - place, 0)]
-        return (left ^ left >> np.uint32(15)) * _MIX ^ spread[place:]
+        return left[:max(len(codes) - place, 0)] ^ spread[place:]
 
     spread = (codes + np.uint32(1)) * np.uint32(0x9E3779B1)
+    one = mixed(spread)
     for second in range(1, REACH - 1):
-        two = joined(spread, second)
+        two = mixed(joined(one, second))
         for third in range(second + 1, REACH):
-            three = joined(two, third)
+            three = mixed(joined(two, third))
             for last in range(third + 1, REACH + 1):
                 yield last, joined(three, last) * np.uint32(0xC2B2AE35) >> np.uint32(32 - BUCKET_BITS)
 

@@ -159,3 +159,12 @@ def test_rating_text_prints_one_decimal(spark):
     want = [r[0] for r in df.select(F.format_string("%.1f", "rating")).collect()]
     assert got == want
     assert got[:4] == ["0.5", "1.0", "3.5", "5.0"]
+
+
+def test_split_tables_hold_ids_as_numbers_only(spark, small_dir):
+    from ratinglab.plans.context import Analysis
+
+    an = Analysis(spark, small_dir)
+    for split in (an.keyed(), an.outer(), an.inner()):
+        assert "copy" in split.columns and not [f.name for f in split.schema if f.dataType.simpleString() == "string" and f.name != "split"]
+    assert an.outer_train("row_id").union(an.validation("row_id")).distinct().count() == an.keyed().count()

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from ratinglab.functions.columns import extract_release_year, is_valid_rating
 from ratinglab.operators.effects import predict_any
 from ratinglab.operators.matrix import center_cells
-from ratinglab.operators.products import item_products
+from ratinglab.operators.products import largest_cosines
 from ratinglab.operators.ranking import numbered
 from ratinglab.plans.context import Analysis
 from ratinglab.plans.models import FINAL_EFFECT_CTES, FINAL_PENALTY, OUTER_TRAIN_ROWS_SQL, final_model
@@ -69,14 +69,7 @@ def item_similarities(an: Analysis, min_support: int = MIN_SUPPORT, k: int = TOP
     pairs = an.ws.table(f"{tag}/cells", lambda: valid.join(kept, "item_id", "left_semi")
                         .groupBy("user_id", "item_id").agg(F.avg("rating").alias("value")))
     cells = an.ws.table(f"{tag}/centred", lambda: center_cells(pairs))
-    products = an.ws.table(f"{tag}/products", lambda: item_products(cells, an.materializer(f"{tag}/work")))
-    # Squares of rounding errors count as 0.
-    sizes = products.where("a = b AND product > 1e-18").select(F.col("a").alias("id"), F.sqrt("product").alias("size"))
-    alike = (products.where("a <> b").join(sizes.select(F.col("id").alias("a"), F.col("size").alias("size_a")), "a")
-             .join(sizes.select(F.col("id").alias("b"), F.col("size").alias("size_b")), "b")
-             .select(F.col("a").alias("item_id"), F.col("b").alias("similar_id"),
-                     F.greatest(F.least(F.col("product") / (F.col("size_a") * F.col("size_b")), F.lit(1.0)), F.lit(-1.0))
-                     .alias("similarity")))
+    alike = largest_cosines(cells, k, an.materializer(f"{tag}/work")).toDF("item_id", "similar_id", "similarity")
     order = Window.partitionBy("item_id").orderBy(F.desc("similarity"), "similar_id")
     return alike.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
 

@@ -58,6 +58,30 @@ def test_item_products_equal_the_matrix_product(spark, tmp_path, monkeypatch, sh
     assert all(abs(r["product"] - want[r.a // 3, r.b // 3]) < 1e-9 for r in found)
 
 
+def test_largest_cosines_leave_k_of_each_tile(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(products, "BLOCK", 8)
+    matrix = np.random.default_rng(5).normal(0, 1, (60, 21))
+    matrix[:, 4] = 0
+    cells = [(u, i, float(matrix[u, i])) for u in range(60) for i in range(21)]
+    written = {}
+
+    def write(name, df):
+        df.write.parquet(f"{tmp_path}/{name}")
+        return written.setdefault(name, spark.read.parquet(f"{tmp_path}/{name}"))
+
+    found = {}
+    for r in products.largest_cosines(spark.createDataFrame(cells, "user_id long, item_id long, value double"), 3, write).collect():
+        found.setdefault(r.a, []).append((-r["product"], r.b))
+    kept = [i for i in range(21) if i != 4]
+    unit = matrix[:, kept] / np.linalg.norm(matrix[:, kept], axis=0)
+    cosine = unit.T @ unit
+    np.fill_diagonal(cosine, -2)
+    assert {a: [b for _, b in sorted(bs)[:3]] for a, bs in found.items()} == {
+        a: [kept[j] for j in np.argsort(-cosine[x])[:3]] for x, a in enumerate(kept)}
+    # Three blocks, so no more than nine rows an item: the products of all pairs are not written.
+    assert written["largest"].count() <= 20 * 9
+
+
 def test_similar_items_equal_sql(spark, medium_dir):
     found = {(r.item_id, r["rank"]): r for r in item_similarities(Analysis(spark, medium_dir), 200).collect()}
     want = duck_for(medium_dir).execute(similar_items_sql(200)).fetchall()

@@ -161,6 +161,14 @@ def test_rating_text_prints_one_decimal(spark):
     assert got[:4] == ["0.5", "1.0", "3.5", "5.0"]
 
 
+def test_combinations_are_written_once_for_all_later_effects(spark):
+    rows = spark.createDataFrame([(i % 3, i % 5, i % 2, i % 7, i % 4, float(i % 6)) for i in range(60)],
+                                 "a int, b int, c int, d int, e int, rating double")
+    written = []
+    fit_additive(rows, list("abcde"), [1.0], materialize=lambda name, df: written.append(name) or df)
+    assert [name for name in written if name.startswith("combos")] == ["combos_2"]
+
+
 def test_split_tables_hold_ids_as_numbers_only(spark, small_dir):
     from ratinglab.plans.context import Analysis
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ratinglab.functions.columns import MILLISECOND_TS, bad_timestamp, is_valid_rating
 from ratinglab.operators.effects import fit_additive, predict, predict_any
 from ratinglab.plans.context import MODEL_KEYS, Analysis
-from ratinglab.plans.models import FINAL_PENALTY, LADDER, OUTER_TRAIN_ROWS_SQL, VALIDATION_ROWS_SQL, scored_ladder_sql
+from ratinglab.plans.models import FINAL_PENALTY, LADDER, OUTER_TRAIN_ROWS_SQL, VALIDATION_ROWS_SQL, ladder_model, scored_ladder_sql
 from ratinglab.plans.splits import ENRICH_RATINGS_SQL, VALID_RATINGS_SQL_LIST
 
 #: Each step of the ladder with the simpler step that it refines.
@@ -23,7 +23,7 @@ def ladder_gain_test(spark: SparkSession, data_dir: str) -> DataFrame:
     model can't predict are left out.
     """
     an = Analysis(spark, data_dir)
-    model = an.model("outer", MODEL_KEYS, sorted({pen for *_, pen in LADDER}))
+    model = ladder_model(an, "outer")
     scored = predict(model, an.validation("user_id", "rating", *[k for k in MODEL_KEYS if k != "user_id"]),
                      {f"p{step}": (effects, model.penalty_index(pen)) for step, _, effects, pen in LADDER})
 

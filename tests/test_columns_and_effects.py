@@ -176,3 +176,26 @@ def test_split_tables_hold_ids_as_numbers_only(spark, small_dir):
     for split in (an.keyed(), an.outer(), an.inner()):
         assert "copy" in split.columns and not [f.name for f in split.schema if f.dataType.simpleString() == "string" and f.name != "split"]
     assert an.outer_train("row_id").union(an.validation("row_id")).distinct().count() == an.keyed().count()
+
+
+def test_penalties_are_fitted_no_further_than_needed(spark):
+    rows = [(i % 3, i % 5, None if i % 4 == 0 else i % 4, float(i % 7)) for i in range(60)]
+    df = spark.createDataFrame(rows, "a long, b long, c long, rating double")
+    whole = fit_additive(df, ["a", "b", "c"], [0.0, 4.75])
+    part = fit_additive(df, ["a", "b", "c"], [0.0, 4.75], depths=[1, 3])
+    assert [t.columns for t in part.tables] == [["a", "n", "e_0", "e_1"], ["b", "n", "e_1"], ["c", "n", "e_1"]]
+    variants = {"short": (1, 0), "long": (3, 1)}
+    want, got = (sorted(predict(m, df, variants).collect(), key=str) for m in (whole, part))
+    assert [r["long"] for r in got] == pytest.approx([r["long"] for r in want])
+    assert [r["short"] for r in got] == pytest.approx([r["short"] for r in want])
+
+
+def test_keys_without_a_null_effect_join_by_plain_equality(spark):
+    df = spark.createDataFrame([(1, None, 3.0), (2, 5, 4.0)], "a long, b long, rating double")
+    model = fit_additive(df, ["a", "b"], [0.0])
+    plans = [model.attach(df, j, [0], "x_")._jdf.queryExecution().analyzed().toString() for j in range(2)]
+    assert ["<=>" in p for p in plans] == [False, True]
+    # A row without the key has no effect where none was fitted for null, and its own where one was.
+    unknown = spark.createDataFrame([(None, None, 3.0)], df.schema)
+    assert model.attach(unknown, 0, [0], "x_").first()["x_e_0"] is None
+    assert model.attach(unknown, 1, [0], "x_").first()["x_e_0"] is not None

@@ -11,6 +11,7 @@ whose lengths are powers of two, so nothing is padded.
 from __future__ import annotations
 
 import functools
+import struct
 from collections.abc import Iterator
 
 import numpy as np
@@ -20,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratinglab.llm.common import held, map_batches, read_table, stored, tokenizer_file
-from ratinglab.llm.tokens import Encodings, words
+from ratinglab.llm.tokens import LATIN_END, Encodings, byte_letters, words
 
 SEQUENCE = 2048
 #: The id that ends every document.
@@ -30,7 +31,11 @@ BUCKETS, DIMENSIONS, BITS = 1024, 3, 16
 
 
 def _as_bytes(_, ids: list[int]) -> bytes:
-    return np.array(ids, "<u4").tobytes()
+    return struct.pack(f"<{len(ids)}I", *ids)
+
+
+def _prepared(word: str) -> str:
+    return word.lower() if word.isascii() else byte_letters(word.lower())
 
 
 @functools.cache
@@ -77,7 +82,7 @@ def tokenise(docs: DataFrame, tokenizer: str | None = None) -> DataFrame:
     """(doc_id, ids, curve) for each row of (doc_id, text): ids as little-endian 32-bit numbers."""
     def rows(batch: dict[str, list]) -> dict[str, list]:
         path = tokenizer_file(tokenizer, TOKENIZER)
-        known = held(("ids", path), lambda: Encodings(path, _as_bytes, b"".join, str.lower))
+        known = held(("ids", path), lambda: Encodings(path, _as_bytes, b"".join, _prepared, LATIN_END))
         end = _as_bytes(None, [END])
         ids = [b"".join([*map(known.__getitem__, words(t or "")), end]) for t in batch["text"]]
         points = np.array([position(np.frombuffer(i, "<u4")) for i in ids]).reshape(-1, DIMENSIONS)

@@ -7,6 +7,7 @@ import itertools
 import os
 import random
 import re
+from types import SimpleNamespace
 
 import numpy as np
 import pytest
@@ -126,6 +127,18 @@ def test_letters_that_change_before_a_mark_are_encoded_as_a_whole():
         assert ids == tokenizer.encode(text, add_special_tokens=False).ids, repr(text)
 
 
+def test_accented_words_and_runs_of_marks_need_only_the_model():
+    path = os.path.join(os.environ["TOKENIZER_DIR"], packing.TOKENIZER)
+    tokenizer = Tokenizer.from_file(path)
+    texts = ["Équechoi", "größe###", "Straße...", "Àéîõüÿ", "façade,"]
+    want = [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
+    known = tokens.Encodings(path, lambda _, ids: ids, lambda parts: sum(parts, []), packing._prepared, tokens.LATIN_END)
+    for marks in ("###", "...", ","):
+        assert known[marks]
+    known.tokenizer = SimpleNamespace(normalizer=None)  # cannot encode
+    assert [known[text] for text in texts] == want
+
+
 def test_patterns_equal_plain_regular_expressions():
     def plain(text):
         out = [("email", *m.span()) for m in re.finditer(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", text)]

@@ -35,6 +35,16 @@ def first_unrated(rated: DataFrame, k: int = TOP) -> DataFrame:
         "user_id", (F.col("rank") + 1).alias("rank"), (F.col("rank") + F.col("passed")).alias("place"))
 
 
+def rated_places(ratings: DataFrame, items: DataFrame) -> DataFrame:
+    """(user_id, place) of the rated items, once each; place is null for items that are not in ``items``.
+
+    Repeats are dropped where a user's places come together, so ratings move
+    once by item and once by user.
+    """
+    return (ratings.select("user_id", "item_id").join(items.select("item_id", "place"), "item_id", "left")
+            .select("user_id", "place").repartition("user_id").distinct())
+
+
 def scored_catalogue(an: Analysis) -> DataFrame:
     """(item_id, title, score): what the final model expects of each item, but for the user's own effect."""
     items = an.catalogue().select("item_id", "title", "genres", extract_release_year("title").alias("release_year"))
@@ -53,7 +63,7 @@ def recommend_items(spark: SparkSession, data_dir: str) -> DataFrame:
     def build() -> DataFrame:
         items = an.ws.table("catalogue_order", lambda: numbered(
             scored_catalogue(an), [F.desc("score"), F.col("item_id")], lambda df: an.ws.table("catalogue_sorted", lambda: df)))
-        rated = an.ratings().select("user_id", "item_id").distinct().join(items.select("item_id", "place"), "item_id", "left")
+        rated = rated_places(an.ratings(), items)
         # With a mean of 0, what is predicted of a user alone is the user's effect.
         own = predict_any(replace(final_model(an), mu=0.0), first_unrated(rated), FINAL_PENALTY, ["user_id"])
         return own.join(items, "place").select(

@@ -106,3 +106,16 @@ def test_factors_lower_the_error(spark, data_root, tables):
     product = F.aggregate(F.zip_with("u", "i", lambda a, b: a * b), F.lit(0.0), lambda a, b: a + b)
     before, after = left.agg(F.avg(F.col("left_over") ** 2), F.avg((F.col("left_over") - product) ** 2)).first()
     assert left.count() == an.outer_train().count() and after < before
+
+
+def test_rated_places_move_once_by_item_and_once_by_user(spark):
+    from ratinglab.plans.recommendations import first_unrated, rated_places
+
+    ratings = spark.createDataFrame([(1, 10), (1, 10), (1, 12), (2, 99), (2, 98)], "user_id long, item_id long")
+    items = spark.createDataFrame([(10, 0), (11, 1), (12, 2)], "item_id long, place long")
+    rated = rated_places(ratings, items.hint("merge"))
+    assert sorted(map(tuple, rated.collect()), key=str) == [(1, 0), (1, 2), (2, None)]
+    found = first_unrated(rated, 2)
+    # Both sides of the join by item, then one move by user.
+    assert found._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 3
+    assert sorted(map(tuple, found.collect())) == [(1, 1, 1), (1, 2, 3), (2, 1, 0), (2, 2, 1)]
